@@ -65,7 +65,7 @@ def test_merge_any_order_and_replay(spark, sf001, tmp_path):
     incremental.merge_batch(early, back, "1b")
     want = bag(deliveries.encounter_upsert(b).collect())
     for d in (fwd, back):
-        assert bag(incremental.current_table(incremental.read_state(spark, d)).collect()) == want
+        assert bag(incremental.read_current(spark, d).collect()) == want
     assert len(incremental.list_commits(spark, fwd)) == 2
 
 
@@ -101,3 +101,18 @@ def test_late_files(spark):
     out = deliveries.late_file_arrivals(null_token_scrub(raw)).collect()
     assert [(r.source_file, r.days_late, r.n_rows) for r in out] == [
         ("landing/site_0001/encounters_20251230.csv", 3, 1)]
+
+
+def test_merge_settles_conflict_with_later_delivery(spark, tmp_path):
+    t1 = T0 + dt.timedelta(days=1)
+    t2 = T0 + dt.timedelta(days=2)
+    first = null_token_scrub(rows_of(spark, [{"encounter_id": "c", "readmitted": "NO", "landed_at": t1},
+                                             {"encounter_id": "c", "readmitted": ">30", "landed_at": t1}]))
+    later = null_token_scrub(rows_of(spark, [{"encounter_id": "c", "readmitted": "<30", "landed_at": t2}]))
+    d = str(tmp_path / "s")
+    incremental.merge_batch(first, d, "0")
+    assert incremental.read_current(spark, d).count() == 0
+    assert incremental.read_conflicts(spark, d).count() == 2
+    incremental.merge_batch(later, d, "1")
+    assert [r.readmitted for r in incremental.read_current(spark, d).collect()] == ["<30"]
+    assert incremental.read_conflicts(spark, d).count() == 0

@@ -65,5 +65,5 @@ def test_daily_arrivals_stream(spark, tmp_path):
 
 def test_upsert_stream(spark, tmp_path):
     df, out = _run(spark, tmp_path, jobs.upsert_current)
-    got = incremental.current_table(incremental.read_state(spark, out))
+    got = incremental.read_current(spark, out)
     assert bag(got.collect()) == bag(deliveries.encounter_upsert(null_token_scrub(df)).collect())

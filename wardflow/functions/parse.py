@@ -44,10 +44,12 @@ def whole_number(c: str | Column) -> Column:
     """The text as a bigint when it is a decimal number with a whole value, else NULL.
 
     3, ' 3 ', 3.0, +3 and 1e1 convert; 2.5, abc, 3d, inf and empty do not.
+    Plain integers take the cheap integer cast; only the rest go through the
+    pattern check and the exact decimal value.
     """
     s = strip(c)
     d = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,18)"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.coalesce(s.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
 
 
 def age_bounds(c: str | Column) -> tuple[Column, Column]:

@@ -35,11 +35,17 @@ def strip(c: str | Column) -> Column:
 
 
 def recode(c: str | Column, mapping: Mapping[str, object]) -> Column:
-    """Map values through a literal dict; unlisted values and NULL give NULL."""
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), _col(c))
+    """Map values through a literal dict; unlisted values and NULL give NULL.
+
+    A CASE chain, not a map literal: it compiles to plain comparisons and
+    builds no map per row.
+    """
+    c = _col(c)
+    items = list(mapping.items())
+    expr = F.when(c == F.lit(items[0][0]), F.lit(items[0][1]))
+    for k, v in items[1:]:
+        expr = expr.when(c == F.lit(k), F.lit(v))
+    return expr
 
 
 def null_if_blank_or(c: str | Column, tokens: tuple[str, ...]) -> Column:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.jobs import sql as S
 from wardflow.operators import cleaning
 from wardflow.schema import COUNT_COLUMNS, DIAG_COLUMNS, DRUG_COLUMNS
-from wardflow.sources.tables import read_table
+from wardflow.sources.tables import read_table, spread
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters with placeholder tokens nulled: the bronze layer."""
-    return cleaning.null_token_scrub(read_table(spark, tables_dir, "encounters"))
+    return cleaning.null_token_scrub(spread(read_table(spark, tables_dir, "encounters")))
 
 
 _ID = "encounter_id, source_file, landed_at"

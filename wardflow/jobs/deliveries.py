@@ -14,7 +14,7 @@ from wardflow.operators import deliveries
 from wardflow.operators.quality import utc_date
 from wardflow.plans import incremental
 from wardflow.schema import SOURCE_COLUMNS
-from wardflow.sources.tables import read_table, run_dir
+from wardflow.sources.tables import read_table, run_dir, spread
 
 _WITH = "WITH " + S.BRONZE + " "
 
@@ -64,7 +64,7 @@ def incremental_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run sees the deliveries landed by its cut-off, as a scheduled load
     would; the final bronze must equal a one-shot scrub of all rows.
     """
-    landed = read_table(spark, tables_dir, "encounters")
+    landed = spread(read_table(spark, tables_dir, "encounters"))
     target = os.path.join(run_dir(spark, "incremental_bronze_load"), "bronze")
     for cut in landing_cutoffs(landed):
         incremental.incremental_bronze_load(landed.where(F.col("landed_at") < F.lit(cut)), target)
@@ -77,26 +77,14 @@ INCREMENTAL_BRONZE_LOAD_SQL = "WITH " + S.BRONZE + f" SELECT {S.BRONZE_SELECT} F
 
 
 def encounter_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge landed rows into the current table month by month; return the current table.
+    """Merge all landed rows into a fresh merge target; return its current table.
 
-    The merge state and the conflict quarantine are written next to it.
+    The commit holds the current table (the target later deliveries merge
+    into) and the conflict quarantine next to it.
     """
-    landed = bronze(spark, tables_dir)
-    root = run_dir(spark, "encounter_upsert")
-    state_dir = os.path.join(root, "state")
-    prev = None
-    for i, cut in enumerate(landing_cutoffs(landed)):
-        window = F.col("landed_at") < F.lit(cut)
-        if prev is not None:
-            window = window & (F.col("landed_at") >= F.lit(prev))
-        incremental.merge_batch(landed.where(window), state_dir, batch_key=str(i))
-        prev = cut
-    state = incremental.read_state(spark, state_dir)
-    current = incremental.current_table(state)
-    current.write.mode("overwrite").parquet(os.path.join(root, "current"))
-    incremental.conflict_quarantine(state).write.mode("overwrite").parquet(
-        os.path.join(root, "quarantine"))
-    return spark.read.parquet(os.path.join(root, "current"))
+    state_dir = os.path.join(run_dir(spark, "encounter_upsert"), "state")
+    incremental.merge_batch(bronze(spark, tables_dir), state_dir, batch_key="0")
+    return incremental.read_current(spark, state_dir)
 
 
 ENCOUNTER_UPSERT_SQL = _WITH + (

@@ -10,8 +10,9 @@ ignored leftover that the next run redoes.
   the record of loaded deliveries *is* the committed rows and can never
   disagree with them.
 * Merge: each commit is the full merge state, the rows at each encounter's
-  greatest landing time (all distinct versions, greatest source_file per
-  version).  Merging is associative and idempotent, so replaying a batch or
+  greatest landing time: one current row for an id whose latest rows agree,
+  all distinct versions (greatest source_file each) for one whose latest rows
+  disagree.  Merging is associative and idempotent, so replaying a batch or
   merging in any order gives the same state.
 """
 
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.cleaning import null_token_scrub
+from wardflow.operators.deliveries import latest_versions
+from wardflow.operators.enrich import join_small
 from wardflow.schema import BRONZE_COLUMNS, BRONZE_DDL, SOURCE_COLUMNS
 
 MARKER = "_SUCCESS"
@@ -80,35 +83,65 @@ def incremental_bronze_load(landed: DataFrame, bronze_dir: str) -> int:
     return new
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows at each encounter's greatest landing time over ``state`` and ``batch``.
+def merge_state(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merge of ``state`` and ``batch``: ``(current, conflicts)``.
 
-    One row per (encounter_id, landed_at, version), with the greatest
-    source_file.  The per-id maximum is an aggregate joined back on the id;
-    adaptive execution splits a hot id's partition on the large side.
+    One partially aggregated grouping by encounter id finds each id's latest
+    landing time and whether its latest rows agree (see
+    :func:`wardflow.operators.deliveries.latest_versions`); agreeing ids
+    become one current row straight from that aggregate.  Only ids whose
+    latest rows disagree go back to their rows, which are kept (one per
+    distinct version, greatest source_file) so a later delivery can still
+    settle them.
     """
     rows = batch.where(F.col("encounter_id").isNotNull()).select(*BRONZE_COLUMNS) \
         .unionByName(state.select(*BRONZE_COLUMNS))
-    versions = rows.groupBy(*SOURCE_COLUMNS, "landed_at").agg(F.max("source_file").alias("source_file"))
-    latest = versions.groupBy(F.col("encounter_id").alias("__id")).agg(
-        F.max("landed_at").alias("__t"))
-    keep = versions.join(latest, (versions["encounter_id"] == latest["__id"])
-                         & (versions["landed_at"] == latest["__t"]), "left_semi")
-    return keep.select(*BRONZE_COLUMNS)
+    agg = latest_versions(rows)
+    current = agg.where("agree").select(*[F.col(f"hi.v.{c}").alias(c) for c in SOURCE_COLUMNS],
+                                        F.col("hi.f").alias("source_file"),
+                                        F.col("hi.t").alias("landed_at"))
+    bad = agg.where(~F.col("agree")).select(F.col("encounter_id").alias("__id"),
+                                            F.col("hi.t").alias("__t"))
+    tied = join_small(rows, bad, (rows["encounter_id"] == bad["__id"]) & (rows["landed_at"] == bad["__t"]),
+                      how="left_semi")
+    conflicts = tied.groupBy(*SOURCE_COLUMNS, "landed_at").agg(F.max("source_file").alias("source_file"))
+    return current, conflicts.select(*BRONZE_COLUMNS)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.create(p, True).close()
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All rows of the latest committed merge state (current rows and tied conflicts)."""
+    return read_current(spark, state_dir).unionByName(read_conflicts(spark, state_dir))
+
+
+def _state_part(spark: SparkSession, state_dir: str, part: str) -> DataFrame:
     commits = list_commits(spark, state_dir)
     if not commits:
         return spark.createDataFrame([], BRONZE_DDL)
-    return spark.read.schema(BRONZE_DDL).parquet(commits[-1])
+    return spark.read.schema(BRONZE_DDL).parquet(os.path.join(commits[-1], part))
+
+
+def read_current(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current table: one row per encounter id whose latest rows agree."""
+    return _state_part(spark, state_dir, "current")
+
+
+def read_conflicts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The quarantine: latest rows of ids whose latest rows disagree."""
+    return _state_part(spark, state_dir, "conflicts")
 
 
 def merge_batch(batch: DataFrame, state_dir: str, batch_key: str | None = None) -> str:
     """Merge ``batch`` (bronze rows) into the state; returns the new commit's path.
 
-    With ``batch_key`` the commit is named after it, and a batch already
-    committed under that key is skipped, so replays after a restart change nothing.
+    A commit holds ``current/`` and ``conflicts/`` and becomes visible when its
+    marker is written after both.  With ``batch_key`` the commit is named after
+    it, and a batch already committed under that key is skipped, so replays
+    after a restart change nothing.
     """
     spark = batch.sparkSession
     commits = list_commits(spark, state_dir)
@@ -119,20 +152,8 @@ def merge_batch(batch: DataFrame, state_dir: str, batch_key: str | None = None)
     state = read_state(spark, state_dir)
     name = _new_commit_name() + (f"_b{batch_key}" if batch_key is not None else "")
     target = os.path.join(state_dir, name)
-    merge_state(state, batch).write.mode("errorifexists").parquet(target)
+    current, conflicts = merge_state(state, batch)
+    current.write.mode("errorifexists").parquet(os.path.join(target, "current"))
+    conflicts.write.mode("errorifexists").parquet(os.path.join(target, "conflicts"))
+    _touch(spark, os.path.join(target, MARKER))
     return target
-
-
-def current_table(state: DataFrame) -> DataFrame:
-    """Ids whose latest rows agree on every source column: one row each."""
-    per = state.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("__n"),
-                                            F.max(F.struct("landed_at", "source_file")).alias("__k"))
-    ok = per.where(F.col("__n") == 1).select(F.col("encounter_id").alias("__id"))
-    return state.join(ok, state["encounter_id"] == ok["__id"], "left_semi").select(*BRONZE_COLUMNS)
-
-
-def conflict_quarantine(state: DataFrame) -> DataFrame:
-    """Latest rows of ids whose latest rows disagree."""
-    per = state.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("__n"))
-    bad = per.where(F.col("__n") > 1).select(F.col("encounter_id").alias("__id"))
-    return state.join(bad, state["encounter_id"] == bad["__id"], "left_semi").select(*BRONZE_COLUMNS)
