@@ -46,13 +46,16 @@ def lookup_enrich(bronze: DataFrame, parsed: DataFrame, file_name: str | None =
     columns) then the description columns, in key order.
     """
     keep = list(bronze.columns) if keep is None else keep
+    # One size check covers all the lookups: each is a subset of ``parsed``.
+    small = is_small(parsed)
     out = bronze
     for key, desc in keys:
         if key not in bronze.columns:
             raise ValueError(f"lookup key column {key!r} is missing")
         lk = lookup_table(parsed, key, file_name).select(
             F.col("id").alias(f"__id_{key}"), F.col("description").alias(desc))
-        out = join_small(out, lk, out[key] == lk[f"__id_{key}"], how="left").drop(f"__id_{key}")
+        lk = F.broadcast(lk) if small else lk
+        out = out.join(lk, out[key] == lk[f"__id_{key}"], "left").drop(f"__id_{key}")
     return out.select(*[F.col(f"`{c}`") for c in keep], *[desc for _, desc in keys])
 
 
