@@ -96,3 +96,25 @@ ENCOUNTER_UPSERT_SQL = _WITH + (
     "max(landed_at) AS t FROM bronze WHERE encounter_id IS NOT NULL GROUP BY encounter_id) m ON "
     "b.encounter_id = m.encounter_id AND b.landed_at = m.t)) GROUP BY encounter_id HAVING count(*) = 1) "
     f"GROUP BY {_COLS}, landed_at")
+
+
+def upsert_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of the merge: latest rows of ids whose latest rows disagree.
+
+    One row per distinct (encounter_id, source columns, landed_at) with the
+    greatest source_file.
+    """
+    state_dir = os.path.join(run_dir(spark, "upsert_conflicts"), "state")
+    incremental.merge_batch(bronze(spark, tables_dir), state_dir, batch_key="0")
+    return incremental.read_conflicts(spark, state_dir)
+
+
+UPSERT_CONFLICTS_SQL = _WITH + (
+    f"SELECT {_COLS}, max(source_file) AS source_file, landed_at FROM ("
+    "SELECT b.* FROM bronze b JOIN (SELECT encounter_id, max(landed_at) AS t FROM bronze "
+    "WHERE encounter_id IS NOT NULL GROUP BY encounter_id) m ON b.encounter_id = m.encounter_id "
+    "AND b.landed_at = m.t) l WHERE encounter_id IN (SELECT encounter_id FROM (SELECT DISTINCT "
+    f"{_COLS}, landed_at FROM (SELECT b.* FROM bronze b JOIN (SELECT encounter_id, "
+    "max(landed_at) AS t FROM bronze WHERE encounter_id IS NOT NULL GROUP BY encounter_id) m ON "
+    "b.encounter_id = m.encounter_id AND b.landed_at = m.t)) GROUP BY encounter_id HAVING count(*) > 1) "
+    f"GROUP BY {_COLS}, landed_at")

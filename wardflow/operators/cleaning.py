@@ -45,6 +45,22 @@ def null_token_scrub(raw: DataFrame, columns: tuple[str, ...] = SOURCE_COLUMNS,
     ])
 
 
+def snake_name(name: str) -> str:
+    """Space, hyphen and slash to underscore, then lower case; camel case is not split."""
+    for ch in " -/":
+        name = name.replace(ch, "_")
+    return name.lower()
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to snake case; names that collide after renaming are an error."""
+    names = [snake_name(c) for c in df.columns]
+    dupes = sorted({n for n in names if names.count(n) > 1})
+    if dupes:
+        raise ValueError(f"columns collide after renaming: {dupes}")
+    return df.toDF(*names)
+
+
 def _ident(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in ROW_ID if c in df.columns]
 

@@ -38,6 +38,11 @@ def sort_nulls_last(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
+def preview_rows(df: DataFrame, *keys: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``keys`` (NULLs last): a per-task top-n and an n-row merge."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)
+
+
 def overall_metrics(bronze: DataFrame) -> DataFrame:
     """One row over all rows: counts, mean and exact median stay, rates."""
     stay = whole_number("time_in_hospital")
