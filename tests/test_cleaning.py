@@ -94,3 +94,21 @@ def test_group_counts_sum_to_rows(spark, sf001):
         assert table.agg(F.sum("n_encounters")).first()[0] == n
     o = summaries.overall_metrics(b).first()
     assert o.readmission_rate_30d <= o.readmission_rate_any
+
+
+def test_quality_report_parts_agree(spark, sf001):
+    from wardflow.jobs.cleaning import bronze
+    from wardflow.operators import quality
+    b = bronze(spark, sf001)
+    rep = quality.bronze_quality_report(b).first()
+    md, lc = rep.missing_and_duplicates, rep.logical_checks
+    assert md.row_count == b.count() and md.column_count == 52
+    prof = {r.column: (r.missing_count, r.missing_pct) for r in quality.missing_value_profile(b).collect()}
+    assert {m.column: (m.missing_count, m.missing_pct) for m in md.missing_by_column} == prof
+    assert md.duplicates_all_rows == quality.duplicate_row_count(b).first()[0]
+    assert md.duplicates_by_encounter_id == quality.duplicate_key_count(b).first()[0]
+    age = quality.age_bracket_check(b).first().asDict()
+    stay = quality.stay_range_check(b).first().asDict()
+    gender = quality.gender_domain_check(b).first().asDict()
+    assert {k: lc[k] for k in age} == age and {k: lc[k] for k in stay} == stay
+    assert {k: lc[k] for k in gender} == gender

@@ -168,20 +168,49 @@ def daily_quality_trend(bronze: DataFrame) -> DataFrame:
                  F.count_if(F.col("readmitted").isNull()).cast("bigint").alias("readmitted_missing")))
 
 
+def _one_row(*parts: DataFrame) -> DataFrame:
+    """Side by side columns of single-row aggregates (each part has exactly one row)."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.crossJoin(p)
+    return out
+
+
 def bronze_quality_report(bronze: DataFrame) -> DataFrame:
     """The nested quality report: missing values and duplicates, then logical checks.
 
-    Each part is an aggregate of at most one row; they are joined as one-row
-    tables, so no part ever gathers table rows.
+    Shape, missing counts and the age and stay checks share one aggregation
+    (one scan); the duplicate counts and the gender domain need their own
+    groupings.  Every part is a one-row aggregate, so combining them never
+    pairs table rows.
     """
-    shape = table_shape(bronze)
-    missing = missing_value_profile(bronze).agg(
-        F.collect_list(F.struct("column", "missing_count", "missing_pct")).alias("missing_by_column"))
+    cols = bronze.columns
+    low, high, age_bad, age_out = _age_flags()
+    stay_bad, stay_low, stay_high = _stay_flags()
+    one = bronze.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}") for i, c in enumerate(cols)],
+        F.min(low).alias("age_min_observed"), F.max(high).alias("age_max_observed"),
+        F.count_if(age_bad).cast("bigint").alias("age_invalid_rows"),
+        F.count_if(age_out).cast("bigint").alias("age_out_of_0_120"),
+        F.count_if(stay_bad).cast("bigint").alias("time_in_hospital_invalid_rows"),
+        F.count_if(stay_low).cast("bigint").alias("time_in_hospital_less_than_1"),
+        F.count_if(stay_high).cast("bigint").alias("time_in_hospital_greater_than_14"))
+    missing = F.array(*[F.struct(F.lit(c).alias("column"),
+                                 F.col(f"m{i}").cast("bigint").alias("missing_count"),
+                                 F.try_divide(F.col(f"m{i}"), F.col("row_count")).cast("double")
+                                 .alias("missing_pct"))
+                        for i, c in enumerate(cols)])
     dup_rows = duplicate_row_count(bronze)
-    dup_keys = (duplicate_key_count(bronze) if "encounter_id" in bronze.columns
-                else shape.select(F.lit(None).cast("bigint").alias("duplicates_by_encounter_id")))
-    logical = age_bracket_check(bronze).crossJoin(stay_range_check(bronze)).crossJoin(
-        gender_domain_check(bronze))
-    md = shape.crossJoin(missing).crossJoin(dup_rows).crossJoin(dup_keys)
-    return md.select(F.struct(*md.columns).alias("missing_and_duplicates")).crossJoin(
-        logical.select(F.struct(*logical.columns).alias("logical_checks")))
+    dup_keys = (duplicate_key_count(bronze) if "encounter_id" in cols
+                else bronze.sparkSession.range(1).select(
+                    F.lit(None).cast("bigint").alias("duplicates_by_encounter_id")))
+    merged = _one_row(one, dup_rows, dup_keys, gender_domain_check(bronze))
+    return merged.select(
+        F.struct(F.col("row_count"), F.lit(len(cols)).cast("bigint").alias("column_count"),
+                 missing.alias("missing_by_column"), "duplicates_all_rows",
+                 "duplicates_by_encounter_id").alias("missing_and_duplicates"),
+        F.struct("age_min_observed", "age_max_observed", "age_invalid_rows", "age_out_of_0_120",
+                 "time_in_hospital_invalid_rows", "time_in_hospital_less_than_1",
+                 "time_in_hospital_greater_than_14", "gender_unique_values",
+                 "gender_invalid_values").alias("logical_checks"))
