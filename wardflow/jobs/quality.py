@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.jobs import sql as S
 from wardflow.jobs.cleaning import bronze
 from wardflow.operators import quality
 from wardflow.schema import BRONZE_COLUMNS, COUNT_COLUMNS, SOURCE_COLUMNS
+from wardflow.sources.sinks import write_parquet
+from wardflow.sources.tables import run_dir
 
 _WITH = "WITH " + S.BRONZE + " "
 
@@ -74,7 +78,10 @@ GENDER_DOMAIN_CHECK_SQL = _WITH + (
 
 
 def invalid_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.invalid_value_rows(bronze(spark, tables_dir))
+    """Rows with an unparseable age or stay, written as their own quarantine table."""
+    path = os.path.join(run_dir(spark, "invalid_value_rows"), "quarantine")
+    write_parquet(quality.invalid_value_rows(bronze(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 INVALID_VALUE_ROWS_SQL = _WITH + (

@@ -21,8 +21,27 @@ _WITH = "WITH " + S.BRONZE + " "
 _ANY, _30D = S.is_any(), S.is_30d()
 
 
+SUMMARY_SCHEMAS = {
+    "overall_metrics": "n_encounters bigint, n_unique_patients bigint, mean_length_of_stay_days double, "
+                       "median_length_of_stay_days double, mean_num_medications double, "
+                       "readmission_rate_any double, readmission_rate_30d double",
+    "readmission_by_age": "age string, n_encounters bigint, readmission_rate double",
+    "readmission_by_insulin": "insulin string, n_encounters bigint, readmission_rate double",
+    "race_gender_summary": "race string, gender string, n_encounters bigint, mean_los_days double, "
+                           "readmission_rate double",
+}
+
+
+def _as_csv(spark: SparkSession, name: str, table: DataFrame, *order: str) -> DataFrame:
+    """Write ``table`` as one ordered headed CSV file and return it read back with its types."""
+    path = os.path.join(run_dir(spark, name), name)
+    write_ordered_csv(table, path, *[F.col(k).asc_nulls_last() for k in order])
+    return read_csv(spark, path, SUMMARY_SCHEMAS[name], multiline=True)
+
+
 def overall_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.overall_metrics(bronze(spark, tables_dir))
+    """One-row cohort summary, written as a headed CSV."""
+    return _as_csv(spark, "overall_metrics", summaries.overall_metrics(bronze(spark, tables_dir)))
 
 
 OVERALL_METRICS_SQL = _WITH + (
@@ -35,7 +54,9 @@ OVERALL_METRICS_SQL = _WITH + (
 
 
 def readmission_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.readmission_by_age(bronze(spark, tables_dir))
+    """Rows and readmission rate per raw age, written as an ordered headed CSV."""
+    table = summaries.readmission_by(bronze(spark, tables_dir), "age")
+    return _as_csv(spark, "readmission_by_age", table, "age")
 
 
 def _by_sql(key: str) -> str:
@@ -48,14 +69,18 @@ READMISSION_BY_AGE_SQL = _by_sql("age")
 
 
 def readmission_by_insulin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.readmission_by_insulin(bronze(spark, tables_dir))
+    """Rows and readmission rate per raw insulin status, written as an ordered headed CSV."""
+    table = summaries.readmission_by(bronze(spark, tables_dir), "insulin")
+    return _as_csv(spark, "readmission_by_insulin", table, "insulin")
 
 
 READMISSION_BY_INSULIN_SQL = _by_sql("insulin")
 
 
 def race_gender_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.race_gender_summary(bronze(spark, tables_dir))
+    """Rows, mean stay and readmission rate per raw (race, gender), written as an ordered CSV."""
+    table = summaries.race_gender_summary(bronze(spark, tables_dir))
+    return _as_csv(spark, "race_gender_summary", table, "race", "gender")
 
 
 RACE_GENDER_SUMMARY_SQL = _WITH + (
@@ -182,15 +207,12 @@ READMISSION_ROLLUP_SQL = _WITH + (
     "GROUP BY ROLLUP (age, g, r)")
 
 
-SUMMARY_SCHEMA = "age string, n_encounters bigint, readmission_rate double"
-
-
 def summary_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write readmission_by_age as one ordered headed CSV and read it back with its types."""
     path = os.path.join(run_dir(spark, "summary_csv_roundtrip"), "readmission_by_age")
     table = summaries.readmission_by(bronze(spark, tables_dir), "age")
     write_ordered_csv(table, path, F.col("age").asc_nulls_last())
-    return read_csv(spark, path, SUMMARY_SCHEMA, multiline=True)
+    return read_csv(spark, path, SUMMARY_SCHEMAS["readmission_by_age"], multiline=True)
 
 
 SUMMARY_CSV_ROUNDTRIP_SQL = READMISSION_BY_AGE_SQL
