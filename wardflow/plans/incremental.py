@@ -22,12 +22,12 @@ import os
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.cleaning import null_token_scrub
 from wardflow.operators.deliveries import latest_versions
-from wardflow.operators.enrich import join_small
 from wardflow.schema import BRONZE_COLUMNS, BRONZE_DDL, SOURCE_COLUMNS
 
 MARKER = "_SUCCESS"
@@ -83,8 +83,11 @@ def incremental_bronze_load(landed: DataFrame, bronze_dir: str) -> int:
     return new
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The merge of ``state`` and ``batch``: ``(current, conflicts)``.
+def merge_state(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The merge of ``state`` and ``batch``: ``(aggregate, current, conflicts)``.
+
+    The per-id aggregate is returned persisted, for the caller to unpersist
+    once both outputs are written.
 
     One partially aggregated grouping by encounter id finds each id's latest
     landing time and whether its latest rows agree (see
@@ -96,16 +99,20 @@ def merge_state(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFram
     """
     rows = batch.where(F.col("encounter_id").isNotNull()).select(*BRONZE_COLUMNS) \
         .unionByName(state.select(*BRONZE_COLUMNS))
-    agg = latest_versions(rows)
+    # Both outputs read the aggregate; keep it (memory, then disk) while the
+    # merge writes them.  A lost block is recomputed from its lineage.
+    agg = latest_versions(rows).persist(StorageLevel.MEMORY_AND_DISK)
     current = agg.where("agree").select(*[F.col(f"hi.v.{c}").alias(c) for c in SOURCE_COLUMNS],
                                         F.col("hi.f").alias("source_file"),
                                         F.col("hi.t").alias("landed_at"))
     bad = agg.where(~F.col("agree")).select(F.col("encounter_id").alias("__id"),
                                             F.col("hi.t").alias("__t"))
-    tied = join_small(rows, bad, (rows["encounter_id"] == bad["__id"]) & (rows["landed_at"] == bad["__t"]),
-                      how="left_semi")
+    # ``bad`` is known only after the aggregate runs; adaptive execution
+    # broadcasts it when its measured size is small and shuffles otherwise.
+    tied = rows.join(bad, (rows["encounter_id"] == bad["__id"]) & (rows["landed_at"] == bad["__t"]),
+                     "left_semi")
     conflicts = tied.groupBy(*SOURCE_COLUMNS, "landed_at").agg(F.max("source_file").alias("source_file"))
-    return current, conflicts.select(*BRONZE_COLUMNS)
+    return agg, current, conflicts.select(*BRONZE_COLUMNS)
 
 
 def _touch(spark: SparkSession, path: str) -> None:
@@ -152,8 +159,11 @@ def merge_batch(batch: DataFrame, state_dir: str, batch_key: str | None = None)
     state = read_state(spark, state_dir)
     name = _new_commit_name() + (f"_b{batch_key}" if batch_key is not None else "")
     target = os.path.join(state_dir, name)
-    current, conflicts = merge_state(state, batch)
-    current.write.mode("errorifexists").parquet(os.path.join(target, "current"))
-    conflicts.write.mode("errorifexists").parquet(os.path.join(target, "conflicts"))
+    agg, current, conflicts = merge_state(state, batch)
+    try:
+        current.write.mode("errorifexists").parquet(os.path.join(target, "current"))
+        conflicts.write.mode("errorifexists").parquet(os.path.join(target, "conflicts"))
+    finally:
+        agg.unpersist()
     _touch(spark, os.path.join(target, MARKER))
     return target
