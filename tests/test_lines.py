@@ -80,3 +80,9 @@ def test_header_check_and_names(spark):
     names = extracts.column_name_normalize(df).orderBy("position").collect()
     assert [r.clean_name for r in names] == ["encounter_id", "patient_nbr", "race", "a1cresult",
                                              "glyburide_metformin"]
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    df = _lines(spark, {"k.csv": ["a,b,c\r", '1,"x\r\r', 'y",2\r']})
+    rec = lines.csv_records(df).where(F.col("line_no") == 2).first()
+    assert rec.text == '1,"x\r\ny",2' and rec.n_fields == 3

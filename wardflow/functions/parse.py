@@ -9,12 +9,12 @@ from wardflow.functions.text import _col, strip
 
 # A decimal number as text: sign, ASCII digits with an optional point (or a
 # point then digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # White space allowed inside an age bracket, around each bound.
 _W = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]*"
 # An age bracket "[low-high)": ASCII digits, optional "+" before each bound.
-AGE_PATTERN = r"^\[" + _W + r"\+?([0-9]+)" + _W + "-" + _W + r"\+?([0-9]+)" + _W + r"\)$"
+AGE_PATTERN = r"^\[" + _W + r"\+?([0-9]+)" + _W + "-" + _W + r"\+?([0-9]+)" + _W + r"\)\z"
 
 # Leading number of a diagnosis code: digits with an optional point and digits.
 LEADING_NUMBER_PATTERN = r"^([0-9]+(\.[0-9]+)?)"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.quality import utc_date
 from wardflow.schema import BRONZE_COLUMNS, SOURCE_COLUMNS
 
-FILE_DATE_PATTERN = r"([0-9]{8})\.csv$"
+FILE_DATE_PATTERN = r"([0-9]{8})\.csv\z"
 
 
 def late_file_arrivals(bronze: DataFrame, min_days_late: int = 2) -> DataFrame:

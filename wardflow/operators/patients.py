@@ -45,7 +45,7 @@ def first_encounter_per_patient(bronze: DataFrame) -> DataFrame:
     Digit strings compare numerically as (length without leading zeros, text),
     which needs no cast and so has no overflow for long ids.
     """
-    rows = bronze.where(F.col("patient_nbr").isNotNull() & F.col("encounter_id").rlike("^[0-9]+$"))
+    rows = bronze.where(F.col("patient_nbr").isNotNull() & F.col("encounter_id").rlike("^[0-9]+\\z"))
     digits = F.regexp_replace("encounter_id", "^0+", "")
     key = F.struct(F.length(digits).alias("n"), digits.alias("d"), F.col("encounter_id").alias("e"))
     return rows.groupBy("patient_nbr").agg(

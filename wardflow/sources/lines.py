@@ -25,7 +25,7 @@ BLOCK_LINES = 1 << 16
 def no_cr(c: str | Column = "line") -> Column:
     """The line without a trailing carriage return."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, "\r\\z", "")
 
 
 def _count_char(c: Column, ch: str) -> Column:
@@ -85,7 +85,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
     singles = single.select(
         "file_name", "line_no", F.lit(1).alias("n_lines"),
         (F.col("__commas") + 1).cast("int").alias("n_fields"), "text",
-        F.col("text").rlike("^[ \t]*$").alias("blank"))
+        F.col("text").rlike("^[ \t]*\\z").alias("blank"))
     # Lines of records that span more than one line: rare, grouped by record start.
     multi = base.where((F.col("__pin") == 1) | (F.col("__pout") == 1))
     multi = multi.withColumn("__start", F.when(F.col("__pin") == 0, F.col("line_no")))
