@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from helpers import bag
@@ -98,4 +97,3 @@ def test_header_check(spark, sf01, records):
     for f, (header, _, _) in records.items():
         assert got[f].n_columns == len(header)
         assert got[f].usable == (not got[f].missing_required)
-    assert F is not None

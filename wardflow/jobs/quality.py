@@ -129,3 +129,12 @@ MISSING_PROFILE_BY_FILE_SQL = _WITH + "SELECT * FROM (" + " UNION ALL ".join(
 
 def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bronze_quality_report(bronze(spark, tables_dir))
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.table_shape(bronze(spark, tables_dir))
+
+
+TABLE_SHAPE_SQL = _WITH + (
+    f"SELECT CAST(count(*) AS BIGINT) AS row_count, CAST({len(BRONZE_COLUMNS)} AS BIGINT) AS column_count "
+    "FROM bronze")
