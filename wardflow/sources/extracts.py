@@ -62,7 +62,8 @@ def _field_index(heads: DataFrame) -> DataFrame:
     """Per file, the 1-based header position of each table column (NULL when absent)."""
     clean = F.transform("header_names", lambda n: snake_case(n))
     return heads.select("file_name", "header_fields", *[
-        F.array_position(clean, F.lit(c)).cast("int").alias(f"__i_{c}") for c in SOURCE_COLUMNS])
+        F.nullif(F.array_position(clean, F.lit(c)), F.lit(0)).cast("int").alias(f"__i_{c}")
+        for c in SOURCE_COLUMNS])
 
 
 def csv_extract_ingest(lines: DataFrame) -> DataFrame:
@@ -79,11 +80,17 @@ def csv_extract_ingest(lines: DataFrame) -> DataFrame:
     recs = join_small(recs, idx, ["file_name"], how="inner")
     recs = recs.where(F.col("n_fields") <= F.col("header_fields"))
     ddl = ", ".join(f"f{i} string" for i in range(width))
-    parsed = recs.withColumn("__p", F.from_csv("text", ddl, {"escape": '"', "mode": "PERMISSIVE"}))
-    fields = F.array(*[F.col(f"__p.f{i}") for i in range(width)])
+    # Parse once into an array in its own projection; the per-column picks
+    # below then index that array instead of re-parsing the record.
+    parsed = recs.select(
+        "file_name", "line_no", *[F.col(f"__i_{c}") for c in SOURCE_COLUMNS],
+        F.from_csv("text", ddl, {"escape": '"', "mode": "PERMISSIVE"}).alias("__p"))
+    parsed = parsed.select(
+        "file_name", "line_no", *[F.col(f"__i_{c}") for c in SOURCE_COLUMNS],
+        F.array(*[F.col(f"__p.f{i}") for i in range(width)]).alias("__fields"))
     return parsed.select("file_name", F.col("line_no").cast("bigint"), *[
-        null_if_token(F.when(F.col(f"__i_{c}") > 0, F.element_at(fields, F.col(f"__i_{c}"))))
-        .alias(c) for c in SOURCE_COLUMNS])
+        null_if_token(F.element_at("__fields", F.col(f"__i_{c}"))).alias(c)
+        for c in SOURCE_COLUMNS])
 
 
 def ingestion_audit(lines: DataFrame) -> DataFrame:
