@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from wardflow.functions.parse import readmitted_any, whole_number
 from wardflow.operators.summaries import top_ranked
 
-# Relative standard deviation of the HyperLogLog++ sketches: well inside the
-# 2% (overall) and 5% (per bracket) error allowed for the estimates.
-APPROX_RSD_OVERALL = 0.004
+# Relative standard deviation of the HyperLogLog++ sketches: the 2% (overall)
+# and 5% (per bracket) error allowed are about 2.7 and 5 standard deviations.
+# A smaller rsd doubles the sketch per step and its aggregation buffer with it.
+APPROX_RSD_OVERALL = 0.0075
 APPROX_RSD_GROUP = 0.01
 # Rank accuracy of the stay quantile sketch (1/accuracy is the rank error).
 QUANTILE_ACCURACY = 10_000
