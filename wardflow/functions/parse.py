@@ -45,11 +45,15 @@ def whole_number(c: str | Column) -> Column:
 
     3, ' 3 ', 3.0, +3 and 1e1 convert; 2.5, abc, 3d, inf and empty do not.
     Plain integers take the cheap integer cast; only the rest go through the
-    pattern check and the exact decimal value.
+    pattern check and the exact decimal value.  The cast also trims control
+    characters, so it is used only on text that starts with a sign or digit
+    and ends with a digit, where it cannot trim anything.
     """
     s = strip(c)
+    plain = F.ascii(s).between(43, 57) & F.substring(s, -1, 1).between("0", "9")
     d = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,18)"))
-    return F.coalesce(s.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
+    return F.coalesce(F.when(plain, s.try_cast("bigint")),
+                      F.when(d == F.floor(d), d.try_cast("bigint")))
 
 
 def age_bounds(c: str | Column) -> tuple[Column, Column]:
