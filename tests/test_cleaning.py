@@ -112,3 +112,17 @@ def test_quality_report_parts_agree(spark, sf001):
     gender = quality.gender_domain_check(b).first().asDict()
     assert {k: lc[k] for k in age} == age and {k: lc[k] for k in stay} == stay
     assert {k: lc[k] for k in gender} == gender
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from helpers import bag
+    from wardflow.jobs.cleaning import bronze
+    from wardflow.operators import deliveries, patients, quality
+    b = bronze(spark, sf001)
+    ops = [summaries.overall_metrics, summaries.race_gender_summary, quality.duplicate_row_count,
+           quality.missing_value_profile, patients.patient_encounter_counts,
+           deliveries.encounter_upsert, summaries.medication_usage_summary]
+    for op in ops:
+        one = bag(op(b.coalesce(1)).collect())
+        many = bag(op(b.repartition(7, "patient_nbr")).collect())
+        assert one == many, op.__name__

@@ -63,19 +63,18 @@ def unmatched_lookup_ids(bronze: DataFrame, parsed: DataFrame, file_name: str |
                          keys: tuple[tuple[str, str], ...] = LOOKUP_KEYS) -> DataFrame:
     """Per lookup key: non-NULL bronze ids that match no lookup id, with their row counts.
 
-    Ids are counted first (partial aggregation), so only distinct ids meet the lookup.
+    One scan: each row is unpivoted into its (key_name, id) pairs, counted with
+    partial aggregation, and only the distinct pairs meet the lookup ids in an
+    anti join.
     """
-    parts = []
-    for key, _ in keys:
-        counts = (bronze.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id"))
-                  .agg(F.count(F.lit(1)).alias("n_rows")))
-        lk = lookup_table(parsed, key, file_name).select("id").where(F.col("id").isNotNull())
-        miss = join_small(counts, lk, ["id"], how="left_anti")
-        parts.append(miss.select(F.lit(key).alias("key_name"), "id", "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).alias("id")) for k, _ in keys])
+    counts = (bronze.select(F.inline(pairs)).where(F.col("id").isNotNull())
+              .groupBy("key_name", "id").agg(F.count(F.lit(1)).alias("n_rows")))
+    names = [k for k, _ in keys]
+    lk = parsed.where(F.col("key_name").isin(*names) & F.col("id").isNotNull())
+    if file_name is not None:
+        lk = lk.where(F.col("file_name") == file_name)
+    return join_small(counts, lk.select("key_name", "id"), ["key_name", "id"], how="left_anti")
 
 
 def lookup_key_conflicts(parsed: DataFrame) -> DataFrame:
