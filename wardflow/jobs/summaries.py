@@ -150,6 +150,23 @@ STAY_BY_DIAG_GROUP_SQL = _WITH + (
     "FROM bronze) GROUP BY g")
 
 
+def readmission_by_prior_inpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.readmission_by_prior_inpatient(bronze(spark, tables_dir))
+
+
+READMISSION_BY_PRIOR_INPATIENT_SQL = _WITH + _rates_sql(S.whole("number_inpatient"), "number_inpatient")
+
+
+def stay_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.stay_by_age(bronze(spark, tables_dir))
+
+
+STAY_BY_AGE_SQL = _WITH + (
+    "SELECT age, CAST(count(*) AS BIGINT) AS n_encounters, CAST(count(s) AS BIGINT) AS n_with_stay, "
+    "avg(s) AS mean_stay, CAST(median(s) AS DOUBLE) AS median_stay, max(s) AS max_stay "
+    f"FROM (SELECT age, {S.whole('time_in_hospital')} AS s FROM bronze) GROUP BY age")
+
+
 def stay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.stay_distribution(bronze(spark, tables_dir))
 

@@ -121,6 +121,22 @@ def stay_by_diag_group(bronze: DataFrame) -> DataFrame:
         F.max(stay).alias("max_stay"))
 
 
+def readmission_by_prior_inpatient(bronze: DataFrame) -> DataFrame:
+    """Rows and rates per coerced number of prior inpatient visits (NULL its own group)."""
+    return readmission_by(bronze, whole_number("number_inpatient"), "number_inpatient", with_30d=True)
+
+
+def stay_by_age(bronze: DataFrame) -> DataFrame:
+    """Length-of-stay statistics per raw age bracket (NULL its own group)."""
+    stay = whole_number("time_in_hospital")
+    return bronze.groupBy("age").agg(
+        F.count(F.lit(1)).alias("n_encounters"),
+        F.count(stay).alias("n_with_stay"),
+        F.avg(stay).cast("double").alias("mean_stay"),
+        F.median(stay).cast("double").alias("median_stay"),
+        F.max(stay).alias("max_stay"))
+
+
 def stay_distribution(bronze: DataFrame) -> DataFrame:
     """Rows per coerced stay value (NULL included) and each value's share of all rows."""
     hist = bronze.groupBy(whole_number("time_in_hospital").alias("stay_days")).agg(
