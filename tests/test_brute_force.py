@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, against plain-Python brute force on the real tables."""
+"""Jobs without an SQL statement, against plain-Python brute force on the real tables."""
 
 from collections import Counter
 

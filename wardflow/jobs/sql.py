@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect).
+"""Building blocks of the SQL statements of job results (DuckDB dialect).
 
 They restate the cleaning rules independently of the Spark expressions, so a
 test can compare a job with SQL run by another engine.
