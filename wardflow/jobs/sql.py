@@ -99,3 +99,35 @@ def rate(pred: str) -> str:
 
 def count_if(pred: str) -> str:
     return f"CAST(count(*) FILTER (WHERE {pred}) AS BIGINT)"
+
+
+LOOKUP_TOKENS = ", ".join(lit(t) for t in NULL_TOKENS if t != "?")
+
+# Stacked lookup files parsed in SQL: separators, block numbers, per-block
+# header, then id and description split at the first comma (a quoted
+# description loses its quotes and keeps inner commas).
+LOOKUPS = (
+    "lk_lines AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text "
+    "FROM mapping_lines), "
+    f"lk_flag AS (SELECT *, {strip('text')} IN ('', ',') AS sep FROM lk_lines), "
+    "lk_start AS (SELECT *, (NOT sep AND coalesce(lag(sep) OVER (PARTITION BY file_name "
+    "ORDER BY line_no), TRUE)) AS st FROM lk_flag), "
+    "lk_block AS (SELECT *, sum(CASE WHEN st THEN 1 ELSE 0 END) OVER (PARTITION BY file_name "
+    "ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS block FROM lk_start), "
+    "lk_rank AS (SELECT *, row_number() OVER (PARTITION BY file_name, block ORDER BY line_no) AS pos, "
+    "first_value(text) OVER (PARTITION BY file_name, block ORDER BY line_no) AS header "
+    "FROM lk_block WHERE NOT sep), "
+    "lk_fields AS (SELECT file_name, CAST(block AS INTEGER) AS block, split_part(header, ',', 1) "
+    "AS key_name, regexp_extract(text, '^([^,]*)', 1) AS raw_id, CASE WHEN position(',' IN text) > 0 "
+    "THEN substr(text, position(',' IN text) + 1) END AS raw_desc, line_no FROM lk_rank WHERE pos > 1), "
+    "lk_unq AS (SELECT *, CASE WHEN raw_desc LIKE '\"%\"' AND length(raw_desc) >= 2 THEN "
+    "replace(substr(raw_desc, 2, length(raw_desc) - 2), '\"\"', '\"') ELSE raw_desc END AS d "
+    "FROM lk_fields), "
+    f"lookups AS (SELECT file_name, block, key_name, CASE WHEN raw_id IN ({LOOKUP_TOKENS}) THEN NULL "
+    f"ELSE raw_id END AS id, CASE WHEN d IN ({LOOKUP_TOKENS}) THEN NULL ELSE d END AS description, "
+    "line_no FROM lk_unq)")
+
+
+def lookup_of(key: str, file_name: str = "ids_mapping.csv") -> str:
+    return (f"(SELECT id, description FROM lookups WHERE file_name = {lit(file_name)} "
+            f"AND key_name = {lit(key)})")

@@ -127,6 +127,18 @@ def _by_lookup(spark: SparkSession, tables_dir: str, key: str, desc: str) -> Dat
     return summaries.readmission_by_lookup(bronze(spark, tables_dir), lk, key, desc)
 
 
+def _by_lookup_sql(key: str, desc: str) -> str:
+    return ("WITH " + S.BRONZE + ", " + S.LOOKUPS + f", g AS ({_rates_sql(key, key)}) "
+            f"SELECT g.{key}, l.description AS {desc}, g.n_encounters, g.readmission_rate_any, "
+            f"g.readmission_rate_30d FROM g LEFT JOIN {S.lookup_of(key)} l ON g.{key} = l.id")
+
+
+READMISSION_BY_ADMISSION_TYPE_SQL = _by_lookup_sql("admission_type_id", "admission_type_desc")
+READMISSION_BY_DISCHARGE_DISPOSITION_SQL = _by_lookup_sql("discharge_disposition_id",
+                                                          "discharge_disposition_desc")
+READMISSION_BY_ADMISSION_SOURCE_SQL = _by_lookup_sql("admission_source_id", "admission_source_desc")
+
+
 def readmission_by_admission_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _by_lookup(spark, tables_dir, "admission_type_id", "admission_type_desc")
 
