@@ -18,7 +18,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -155,10 +155,11 @@ class Codec:
         self._encode = TextEncoder(self._encode_pieces, pattern)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(self.transducer.encode(p.encode()), "<i4").tobytes() for p in pieces]
+        return [np.array(self.transducer.encode(p.encode()), "<u4").tobytes() for p in pieces]
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self._encode(text), "<i4")
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return self._encode(texts)
 
     def decode(self, ids: np.ndarray, step: int = 1 << 16) -> str:
         stream = StreamDecoder(self.transducer.tokens)
@@ -182,8 +183,7 @@ def encoded(text: Column, path: str) -> Column:
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
-        own = codec(path)
-        return pd.Series([own.encode(t or "") for t in texts], dtype=object)
+        return pd.Series([ids.astype("i4") for ids in codec(path).encode(texts)], dtype=object)
 
     return encode(text)
 

@@ -63,7 +63,7 @@ def write_tokens(spark: SparkSession, tables: str, tokenizer_dir: str | None = N
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     manifest = token_files.write_token_files(
         read_table(spark, tables, "documents"), run_dir(spark, "token_files"),
-        lambda text: token_files.library_encoder(path).encode(text), end_id=0)
+        lambda texts: token_files.library_encoder(path).encode(texts), end_id=0)
     return token_files.read_token_files(spark, manifest).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -9,28 +9,27 @@ encoding it again.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: How the vocabulary's text is split before merges apply.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Characters that are cut and looked up together.
+TEXT_AT_ONCE = 1 << 23
+
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
 
 
-def chunks(text: str) -> list[str]:
-    """``text`` cut before each space that a visible character follows."""
-    if _SPACE_BEFORE_SPACE.search(text):
-        return [c for c in _CUT.split(text) if c]
-    first, *rest = text.split(" ")
-    out = [" " + c for c in rest]
-    return [first, *out] if first else out
-
-
 def pieces(chunk: str, findall: Callable[[str], list[str]]) -> list[str]:
     """The split pattern's pieces of a chunk; a plain word, or one with a mark behind it, needs no search."""
+    if not chunk:
+        return []
     if chunk[0] == " " or chunk[0].isalpha():
         if chunk[1:].isalpha():
             return [chunk]
@@ -74,13 +73,55 @@ class TextEncoder:
         self._encode_pieces, self._findall = encode_pieces, regex.compile(pattern).findall
         self._chunks, self._pieces = Remembered(limit), Remembered(limit)
 
-    def __call__(self, text: str) -> bytes:
-        parts = chunks(text)
+    def _ids_of(self, parts: list[str]) -> list[bytes]:
+        """The ids of chunks."""
         new = self._chunks.missing(parts)
+        recent = self._chunks.recent
         if new:
             split = [pieces(c, self._findall) for c in new]
             unknown = self._pieces.missing([p for ps in split for p in ps])
             known = self._pieces.recent
             known.update(zip(unknown, self._encode_pieces(unknown), strict=True))
-            self._chunks.recent.update((c, b"".join([known[p] for p in ps])) for c, ps in zip(new, split, strict=True))
-        return b"".join(map(self._chunks.recent.__getitem__, parts))
+            recent.update((c, known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps]))
+                          for c, ps in zip(new, split, strict=True))
+        return [recent[c] for c in parts]
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers; None counts as an empty text."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= TEXT_AT_ONCE:
+                yield from self._encode(some)
+                some, size = [], 0
+        yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        out: list = [None] * len(texts)
+        plain = []
+        for i, text in enumerate(texts):
+            if _SPACE_BEFORE_SPACE.search(text):
+                out[i] = np.frombuffer(b"".join(self._ids_of(_CUT.split(text))), "<u4")
+            else:
+                plain.append(i)
+        if not plain:
+            return out
+        # Each text is cut at its spaces, and each distinct chunk of all of them looked up once.
+        parts = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
+        bounds = parts.offsets.to_numpy()
+        chunks = parts.flatten().dictionary_encode()
+        code = chunks.indices.to_numpy().astype("i8")
+        after_space = [" " + c for c in chunks.dictionary.to_pylist()]
+        # A text's first chunk has no space before it.
+        firsts = [chunks.dictionary[int(code[b])].as_py() for b in bounds[:-1]]
+        code[bounds[:-1]] = len(after_space) + np.arange(len(firsts))
+        ids = self._ids_of(after_space + firsts)
+        table = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), "i8", len(ids)) // 4
+        starts, n = np.cumsum(sizes) - sizes, sizes[code]
+        ends = np.cumsum(n)
+        found = table[np.arange(ends[-1]) + np.repeat(starts[code] - (ends - n), n)]
+        for i, part in zip(plain, np.split(found, ends[bounds[1:-1] - 1]), strict=True):
+            out[i] = part
+        return out

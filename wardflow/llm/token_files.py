@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -64,12 +64,15 @@ class LibraryEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        words = [p for p in pieces if p[-1].isalpha()]
         ids = self._ids("\n".join(words))
-        cuts = np.flatnonzero(ids == self._break[0])
-        bounds = zip(words, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True) if words else ()
-        known = {word: ids[a:b].tobytes() for word, a, b in bounds}
-        return [known[p] if p in known else self._ids(p).tobytes() for p in pieces]
+        cuts = np.flatnonzero(ids == self._break[0]).tolist()
+        raw, bounds = ids.tobytes(), zip(words, [0, *[c + 1 for c in cuts]], [*cuts, len(ids)], strict=True) if words else ()
+        known = {word: raw[4 * a:4 * b] for word, a, b in bounds}
+        rest = [p for p in pieces if p not in known]
+        found = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        known.update((p, np.array(x.ids, "<u4").tobytes()) for p, x in zip(rest, found, strict=True))
+        return [known[p] for p in pieces]
 
 
 @lru_cache(maxsize=2)
@@ -182,12 +185,12 @@ class TokenFile:
             yield batch
 
 
-def write_token_files(docs: DataFrame, folder: str, encode: Callable[[str], bytes], end_id: int = 0) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, encode: Callable[[Iterable[str]], Iterable[np.ndarray]], end_id: int = 0) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) into token files under ``folder``; return their manifest.
 
     Documents are in ascending order of ``doc_id`` through the files in order of
-    ``file_no``, NULL first; equal ids keep no set order.  ``encode`` gives a text's ids as
-    bytes; ``end_id`` closes every document, so a NULL or empty text has one id.  One
+    ``file_no``, NULL first; equal ids keep no set order.  ``encode`` turns texts into
+    their ids; ``end_id`` closes every document, so a NULL or empty text has one id.  One
     range shuffle of the texts; a task keeps one frame and its index in memory.
     """
 
@@ -201,8 +204,8 @@ def write_token_files(docs: DataFrame, folder: str, encode: Callable[[str], byte
                 fs.create_dir(os.path.dirname(local), recursive=True)
                 out = fs.open_output_stream(local, compression=None)
                 writer = TokenFileWriter(out)
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"]), strict=True):
+                ids = ids.astype("<u4").tobytes() + end
                 writer.add(None if pd.isna(doc_id) else int(doc_id), ids)
                 n_docs, n_ids = n_docs + 1, n_ids + len(ids) // 4
         if writer is not None:
