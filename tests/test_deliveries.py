@@ -116,3 +116,28 @@ def test_merge_settles_conflict_with_later_delivery(spark, tmp_path):
     incremental.merge_batch(later, d, "1")
     assert [r.readmitted for r in incremental.read_current(spark, d).collect()] == ["<30"]
     assert incremental.read_conflicts(spark, d).count() == 0
+
+
+def test_commits_follow_each_other_when_the_clock_steps_back(spark, tmp_path, monkeypatch):
+    d = str(tmp_path / "s")
+    for i, day in enumerate((2, 1)):
+        monkeypatch.setattr("time.time_ns", lambda i=i: 10**18 - i * 10**11)
+        rows = rows_of(spark, [{"encounter_id": f"e{i}", "landed_at": T0 + dt.timedelta(days=day)}])
+        incremental.merge_batch(null_token_scrub(rows), d, str(i))
+    assert {r.encounter_id for r in incremental.read_current(spark, d).collect()} == {"e0", "e1"}
+
+
+def test_every_tied_row_is_quarantined(spark, tmp_path):
+    rows = null_token_scrub(rows_of(spark, [
+        {"encounter_id": "c", "readmitted": r, "source_file": f} for r, f in (("NO", "x"), ("NO", "y"), (">30", "z"))]))
+    d = str(tmp_path / "s")
+    for replay in ("0", "1"):
+        incremental.merge_batch(rows, d, replay)
+        got = incremental.read_conflicts(spark, d).collect()
+        assert sorted((r.readmitted, r.source_file) for r in got) == [(">30", "z"), ("NO", "x"), ("NO", "y")]
+    assert bag(deliveries.upsert_conflicts(rows).collect()) == bag(got)
+
+
+def test_a_file_name_without_a_real_date(spark):
+    raw = rows_of(spark, [{"source_file": "landing/site_0001/encounters_20261399.csv"}])
+    assert deliveries.late_file_arrivals(raw).collect() == []

@@ -24,10 +24,11 @@ def test_strip_unicode_white_space(spark):
 
 def test_whole_number(spark):
     got = _one(spark, ["3", " 3 ", "3.0", "+3", "1e1", "-1", "abc", "3d", "2.5", "inf", "", "NaN",
-                       None, "12.0", ".5e1", "5\x00", "\x005", "007", "99999999999999999999"],
+                       None, "12.0", ".5e1", "5\x00", "\x005", "007", "99999999999999999999",
+                       "1e-30", "3.0000000000000000001", "0.000e-5", "300e-2", "305e-2", "0e99"],
                whole_number)
     assert got == [3, 3, 3, 3, 10, -1, None, None, None, None, None, None, None, 12, 5,
-                   None, None, 7, None]
+                   None, None, 7, None, None, None, 0, 3, None, 0]
 
 
 def test_decimal_value_for_stay(spark):

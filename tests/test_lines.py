@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,18 @@ def test_only_one_trailing_carriage_return_is_dropped(spark):
     df = _lines(spark, {"k.csv": ["a,b,c\r", '1,"x\r\r', 'y",2\r']})
     rec = lines.csv_records(df).where(F.col("line_no") == 2).first()
     assert rec.text == '1,"x\r\ny",2' and rec.n_fields == 3
+
+
+def test_a_quote_inside_a_field_is_text(spark):
+    df = _lines(spark, {"q.csv": ["encounter_id,patient_nbr,race", '1,5" pipe,x', "2,a,b", "3,a,b", "4,a,b"]})
+    got = extracts.csv_extract_ingest(df).orderBy("line_no").collect()
+    assert [(r.encounter_id, r.patient_nbr) for r in got] == [("1", '5" pipe'), ("2", "a"), ("3", "a"), ("4", "a")]
+
+
+def test_stray_quotes_match_python_csv(spark):
+    rnd = random.Random(7)
+    files = {f"r{i}.csv": ["".join(rnd.choice('ab",, "') for _ in range(rnd.randrange(1, 12))) for _ in range(30)] + ['x"', '",z', '"']
+             for i in range(40)}
+    ours = {(r.file_name, r.line_no): r.n_fields for r in lines.csv_records(_lines(spark, files)).collect()}
+    theirs = {(f, start): len(rec) for f, ls in files.items() for start, rec in _python_records("\n".join(ls))}
+    assert ours == theirs

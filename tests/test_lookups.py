@@ -54,17 +54,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    assert enrich.is_small(small, 10) and not enrich.is_small(small, 9)
+def test_small_sides_are_broadcast_by_their_size(spark):
     big = spark.range(1000).withColumnRenamed("id", "k")
-    side = spark.range(50).withColumnRenamed("id", "k")
+    side = spark.range(50).withColumnRenamed("id", "k").distinct()
+    found = enrich.join_stored(big, side, ["k"], how="inner")
+    assert found.count() == 50 and "BroadcastHashJoin" in _plan(found)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        over = enrich.join_small(big, side, ["k"], how="inner", limit=10)
-        under = enrich.join_small(big, side, ["k"], how="inner", limit=100)
-        assert over.count() == 50 and under.count() == 50
-        assert "BroadcastHashJoin" not in _plan(over)
-        assert "BroadcastHashJoin" in _plan(under)
+        found = enrich.join_stored(big, side, ["k"], how="inner")
+        assert found.count() == 50 and "BroadcastHashJoin" not in _plan(found)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -52,8 +52,14 @@ def whole_number(c: str | Column) -> Column:
     s = strip(c)
     plain = F.ascii(s).between(43, 57) & F.substring(s, -1, 1).between("0", "9")
     d = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,18)"))
-    return F.coalesce(F.when(plain, s.try_cast("bigint")),
-                      F.when(d == F.floor(d), d.try_cast("bigint")))
+    # Whole if the digits end in as many zeros as stand behind the point once the exponent is applied.
+    parts = F.split(F.lower(s), "e")
+    digits = F.regexp_replace(parts[0], "[^0-9]", "")
+    behind = F.length(F.regexp_extract(parts[0], r"\.([0-9]*)", 1)) - F.coalesce(F.get(parts, F.lit(1)).try_cast("int"), F.lit(0))
+    significant = F.length(F.regexp_replace(digits, "0+\\z", ""))
+    whole = (significant == 0) | (F.length(digits) - significant >= behind)
+    return F.coalesce(F.when(plain, s.try_cast("bigint")), F.when(s.rlike(DECIMAL_PATTERN) & (significant == 0), F.lit(0)),
+                      F.when(whole, d.try_cast("bigint")))
 
 
 def age_bounds(c: str | Column) -> tuple[Column, Column]:

@@ -14,7 +14,7 @@ from wardflow.operators import deliveries
 from wardflow.operators.quality import utc_date
 from wardflow.plans import incremental
 from wardflow.schema import SOURCE_COLUMNS
-from wardflow.sources.tables import read_table, run_dir, spread
+from wardflow.sources.tables import read_table, run_dir
 
 _WITH = "WITH " + S.BRONZE + " "
 
@@ -64,7 +64,7 @@ def incremental_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run sees the deliveries landed by its cut-off, as a scheduled load
     would; the final bronze must equal a one-shot scrub of all rows.
     """
-    landed = spread(read_table(spark, tables_dir, "encounters"))
+    landed = read_table(spark, tables_dir, "encounters")
     target = os.path.join(run_dir(spark, "incremental_bronze_load"), "bronze")
     for cut in landing_cutoffs(landed):
         incremental.incremental_bronze_load(landed.where(F.col("landed_at") < F.lit(cut)), target)
@@ -101,8 +101,7 @@ ENCOUNTER_UPSERT_SQL = _WITH + (
 def upsert_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of the merge: latest rows of ids whose latest rows disagree.
 
-    One row per distinct (encounter_id, source columns, landed_at) with the
-    greatest source_file.
+    Every distinct tied row is kept, with the file that it came in.
     """
     state_dir = os.path.join(run_dir(spark, "upsert_conflicts"), "state")
     incremental.merge_batch(bronze(spark, tables_dir), state_dir, batch_key="0")
@@ -110,11 +109,10 @@ def upsert_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UPSERT_CONFLICTS_SQL = _WITH + (
-    f"SELECT {_COLS}, max(source_file) AS source_file, landed_at FROM ("
+    f"SELECT DISTINCT {_COLS}, source_file, landed_at FROM ("
     "SELECT b.* FROM bronze b JOIN (SELECT encounter_id, max(landed_at) AS t FROM bronze "
     "WHERE encounter_id IS NOT NULL GROUP BY encounter_id) m ON b.encounter_id = m.encounter_id "
     "AND b.landed_at = m.t) l WHERE encounter_id IN (SELECT encounter_id FROM (SELECT DISTINCT "
     f"{_COLS}, landed_at FROM (SELECT b.* FROM bronze b JOIN (SELECT encounter_id, "
     "max(landed_at) AS t FROM bronze WHERE encounter_id IS NOT NULL GROUP BY encounter_id) m ON "
-    "b.encounter_id = m.encounter_id AND b.landed_at = m.t)) GROUP BY encounter_id HAVING count(*) > 1) "
-    f"GROUP BY {_COLS}, landed_at")
+    "b.encounter_id = m.encounter_id AND b.landed_at = m.t)) GROUP BY encounter_id HAVING count(*) > 1)")

@@ -14,7 +14,7 @@ from wardflow.operators.enrich import lookup_table
 from wardflow.schema import DRUG_COLUMNS
 from wardflow.sources.lookup import lookup_file_parse
 from wardflow.sources.sinks import read_csv, write_ordered_csv
-from wardflow.sources.tables import read_table, run_dir, shared_dir
+from wardflow.sources.tables import read_table, run_dir, shared_dir, stored
 
 LOOKUP_FILE = "ids_mapping.csv"
 _WITH = "WITH " + S.BRONZE + " "
@@ -115,11 +115,11 @@ READMISSION_BY_ACTIVE_MED_COUNT_SQL = _WITH + _rates_sql(_ACTIVE, "num_active_di
 def lookups(spark: SparkSession, tables_dir: str, file_name: str = LOOKUP_FILE) -> DataFrame:
     """The parsed lookup file in use, checkpointed once so every join reuses it.
 
-    The lookup file has a fixed size; each join still checks it before broadcasting.
+    It is stored first, so that Spark joins it by its size.
     """
     shared_dir(spark)
     lines = read_table(spark, tables_dir, "mapping_lines").where(F.col("file_name") == file_name)
-    return lookup_file_parse(lines).checkpoint(eager=True)
+    return stored(lookup_file_parse(lines), "lookups")
 
 
 def _by_lookup(spark: SparkSession, tables_dir: str, key: str, desc: str) -> DataFrame:

@@ -18,7 +18,7 @@ FILE_DATE_PATTERN = r"([0-9]{8})\.csv\z"
 def late_file_arrivals(bronze: DataFrame, min_days_late: int = 2) -> DataFrame:
     """Deliveries whose UTC landing date is at least ``min_days_late`` days after the file's date."""
     per = bronze.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("n_rows"))
-    file_date = F.to_date(F.regexp_extract("source_file", FILE_DATE_PATTERN, 1), "yyyyMMdd")
+    file_date = F.try_to_date(F.regexp_extract("source_file", FILE_DATE_PATTERN, 1), "yyyyMMdd")
     per = per.select("source_file", "landed_at",
                      F.when(F.col("source_file").rlike(FILE_DATE_PATTERN), file_date)
                      .alias("file_date"), "n_rows")
@@ -43,7 +43,9 @@ def redelivered_encounters(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at")).where(F.col("n_deliveries") >= 2)
-    versions = (rows.select(*SOURCE_COLUMNS).distinct()
+    # Only ids that came again have their values compared.
+    again = rows.join(per_id.select("encounter_id"), "encounter_id", "left_semi")
+    versions = (again.select(*SOURCE_COLUMNS).distinct()
                 .groupBy("encounter_id").agg(F.count(F.lit(1)).alias("n_versions")))
     out = per_id.join(versions, "encounter_id", "inner")
     return out.select("encounter_id", "n_deliveries", "n_versions", "first_landed_at",
@@ -81,10 +83,10 @@ def encounter_upsert(bronze: DataFrame) -> DataFrame:
 
 
 def upsert_conflicts(bronze: DataFrame) -> DataFrame:
-    """Quarantine: the latest rows of ids whose latest rows disagree."""
+    """Quarantine: the distinct latest rows of ids whose latest rows disagree."""
     bad = latest_versions(bronze).where(~F.col("agree")).select(
         F.col("encounter_id").alias("__id"), F.col("hi.t").alias("__t"))
     rows = bronze.where(F.col("encounter_id").isNotNull())
     joined = rows.join(bad, (rows["encounter_id"] == bad["__id"]) & (rows["landed_at"] == bad["__t"]),
                        "left_semi")
-    return joined.select(*BRONZE_COLUMNS)
+    return joined.select(*BRONZE_COLUMNS).distinct()

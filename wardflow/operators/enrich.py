@@ -1,8 +1,7 @@
 """Lookup joins and lookup-file checks.
 
-A lookup side is broadcast only after its row count is checked against a
-limit; above it the join falls back to a shuffle join, so nothing unbounded
-is ever shipped to every executor.
+Lookup sides are written first, so Spark knows their size in bytes and decides
+by it whether to broadcast them.
 """
 
 from __future__ import annotations
@@ -11,21 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.schema import LOOKUP_KEYS
+from wardflow.sources.tables import stored
 
-# Most rows a side may have to be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
 
-
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit+1 rows)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its size is proven small."""
-    side = F.broadcast(small) if is_small(small, limit) else small
-    return big.join(side, on, how)
+def join_stored(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``big`` with ``small``, which is written first so that Spark can pick the strategy."""
+    return big.join(stored(small, "join_side"), on, how)
 
 
 def lookup_table(parsed: DataFrame, key_name: str, file_name: str | None = None) -> DataFrame:
@@ -46,15 +36,13 @@ def lookup_enrich(bronze: DataFrame, parsed: DataFrame, file_name: str | None =
     columns) then the description columns, in key order.
     """
     keep = list(bronze.columns) if keep is None else keep
-    # One size check covers all the lookups: each is a subset of ``parsed``.
-    small = is_small(parsed)
+    parsed = stored(parsed, "lookups")
     out = bronze
     for key, desc in keys:
         if key not in bronze.columns:
             raise ValueError(f"lookup key column {key!r} is missing")
         lk = lookup_table(parsed, key, file_name).select(
             F.col("id").alias(f"__id_{key}"), F.col("description").alias(desc))
-        lk = F.broadcast(lk) if small else lk
         out = out.join(lk, out[key] == lk[f"__id_{key}"], "left").drop(f"__id_{key}")
     return out.select(*[F.col(f"`{c}`") for c in keep], *[desc for _, desc in keys])
 
@@ -74,7 +62,7 @@ def unmatched_lookup_ids(bronze: DataFrame, parsed: DataFrame, file_name: str |
     lk = parsed.where(F.col("key_name").isin(*names) & F.col("id").isNotNull())
     if file_name is not None:
         lk = lk.where(F.col("file_name") == file_name)
-    return join_small(counts, lk.select("key_name", "id"), ["key_name", "id"], how="left_anti")
+    return join_stored(counts, lk.select("key_name", "id"), ["key_name", "id"], how="left_anti")
 
 
 def lookup_key_conflicts(parsed: DataFrame) -> DataFrame:

@@ -61,10 +61,13 @@ def missing_profile_by_file(bronze: DataFrame, columns: tuple[str, ...] = SOURCE
 def duplicate_row_count(bronze: DataFrame) -> DataFrame:
     """Rows minus distinct rows over every column, NULL equal to NULL.
 
-    One grouping over all columns: map-side partial aggregation collapses
-    repeats before the shuffle, so a heavily repeated row costs nothing extra.
+    Rows are grouped by two 64-bit hashes of all their values and of which are
+    NULL, so whole rows never move: two of 10^12 different rows share both with a
+    chance below 10^-14.
     """
-    groups = bronze.groupBy(*[F.col(f"`{c}`") for c in bronze.columns]).agg(
+    values = [F.col(f"`{c}`") for c in bronze.columns]
+    values += [v.isNull() for v in values]
+    groups = bronze.groupBy(*[F.xxhash64(F.lit(seed), *values) for seed in ("a", "b")]).agg(
         F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
                       .alias("duplicates_all_rows"))

@@ -47,14 +47,18 @@ def overall_metrics(bronze: DataFrame) -> DataFrame:
     """One row over all rows: counts, mean and exact median stay, rates."""
     stay = whole_number("time_in_hospital")
     meds = whole_number("num_medications")
-    return bronze.agg(
+    # Apart from the median, or Spark would keep one for each patient.  Both sides are one row.
+    patients = bronze.agg(F.count_distinct("patient_nbr").alias("n_unique_patients"))
+    rest = bronze.agg(
         F.count(F.lit(1)).alias("n_encounters"),
-        F.count_distinct("patient_nbr").alias("n_unique_patients"),
         F.avg(stay).cast("double").alias("mean_length_of_stay_days"),
         F.median(stay).cast("double").alias("median_length_of_stay_days"),
         F.avg(meds).cast("double").alias("mean_num_medications"),
         rate(_any()).alias("readmission_rate_any"),
         rate(_30d()).alias("readmission_rate_30d"))
+    return rest.crossJoin(patients).select(
+        "n_encounters", "n_unique_patients", "mean_length_of_stay_days", "median_length_of_stay_days",
+        "mean_num_medications", "readmission_rate_any", "readmission_rate_30d")
 
 
 def readmission_by(bronze: DataFrame, key: str | Column, name: str | None = None,
@@ -107,7 +111,7 @@ def readmission_by_lookup(bronze: DataFrame, lookup: DataFrame, key: str, desc:
     """
     agg = readmission_by(bronze, key, with_30d=True)
     lk = lookup.select(F.col("id").alias("__id"), F.col("description").alias(desc))
-    joined = agg.join(F.broadcast(lk), agg[key] == lk["__id"], "left")
+    joined = agg.join(lk, agg[key] == lk["__id"], "left")
     return joined.select(key, desc, "n_encounters", "readmission_rate_any", "readmission_rate_30d")
 
 

@@ -11,15 +11,13 @@ ignored leftover that the next run redoes.
   disagree with them.
 * Merge: each commit is the full merge state, the rows at each encounter's
   greatest landing time: one current row for an id whose latest rows agree,
-  all distinct versions (greatest source_file each) for one whose latest rows
-  disagree.  Merging is associative and idempotent, so replaying a batch or
+  all distinct rows for one whose latest rows disagree.  Merging is associative and idempotent, so replaying a batch or
   merging in any order gives the same state.
 """
 
 from __future__ import annotations
 
 import os
-import time
 import uuid
 
 from pyspark import StorageLevel
@@ -53,8 +51,10 @@ def list_commits(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def _new_commit_name() -> str:
-    return f"c{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+def _new_commit_name(commits: list[str]) -> str:
+    """A name that sorts after all ``commits``, whatever the clock says."""
+    last = max((int(os.path.basename(c)[1:].split("_")[0]) for c in commits), default=0)
+    return f"c{last + 1:020d}_{uuid.uuid4().hex[:8]}"
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def incremental_bronze_load(landed: DataFrame, bronze_dir: str) -> int:
     new = fresh.select(*DELIVERY).distinct().count()
     if new == 0:
         return 0
-    target = os.path.join(bronze_dir, _new_commit_name())
+    target = os.path.join(bronze_dir, _new_commit_name(list_commits(spark, bronze_dir)))
     null_token_scrub(fresh).select(*BRONZE_COLUMNS).write.mode("errorifexists").parquet(target)
     return new
 
@@ -93,9 +93,8 @@ def merge_state(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFram
     landing time and whether its latest rows agree (see
     :func:`wardflow.operators.deliveries.latest_versions`); agreeing ids
     become one current row straight from that aggregate.  Only ids whose
-    latest rows disagree go back to their rows, which are kept (one per
-    distinct version, greatest source_file) so a later delivery can still
-    settle them.
+    latest rows disagree go back to their rows, which are all kept so that a
+    later delivery can still settle them.
     """
     rows = batch.where(F.col("encounter_id").isNotNull()).select(*BRONZE_COLUMNS) \
         .unionByName(state.select(*BRONZE_COLUMNS))
@@ -111,8 +110,8 @@ def merge_state(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFram
     # broadcasts it when its measured size is small and shuffles otherwise.
     tied = rows.join(bad, (rows["encounter_id"] == bad["__id"]) & (rows["landed_at"] == bad["__t"]),
                      "left_semi")
-    conflicts = tied.groupBy(*SOURCE_COLUMNS, "landed_at").agg(F.max("source_file").alias("source_file"))
-    return agg, current, conflicts.select(*BRONZE_COLUMNS)
+    # Every tied row stays, also those that differ only in their file; a replayed row counts once.
+    return agg, current, tied.select(*BRONZE_COLUMNS).distinct()
 
 
 def _touch(spark: SparkSession, path: str) -> None:
@@ -157,7 +156,7 @@ def merge_batch(batch: DataFrame, state_dir: str, batch_key: str | None = None)
             if os.path.basename(c).endswith(f"_b{batch_key}"):
                 return c
     state = read_state(spark, state_dir)
-    name = _new_commit_name() + (f"_b{batch_key}" if batch_key is not None else "")
+    name = _new_commit_name(commits) + (f"_b{batch_key}" if batch_key is not None else "")
     target = os.path.join(state_dir, name)
     agg, current, conflicts = merge_state(state, batch)
     try:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import null_if_token
-from wardflow.operators.enrich import join_small
+from wardflow.operators.enrich import join_stored
 from wardflow.schema import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, SENDER_HEADER, SOURCE_COLUMNS
 from wardflow.sources.lines import csv_records, file_headers, line_counts, no_cr
 
@@ -77,7 +77,7 @@ def csv_extract_ingest(lines: DataFrame) -> DataFrame:
     width = heads.agg(F.max("header_fields")).first()[0] or len(SOURCE_COLUMNS)
     idx = _field_index(heads)
     recs = csv_records(lines).where((F.col("line_no") > 1) & ~F.col("blank"))
-    recs = join_small(recs, idx, ["file_name"], how="inner")
+    recs = join_stored(recs, idx, ["file_name"], how="inner")
     recs = recs.where(F.col("n_fields") <= F.col("header_fields"))
     ddl = ", ".join(f"f{i} string" for i in range(width))
     # Parse once into an array in its own projection; the per-column picks

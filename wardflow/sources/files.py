@@ -14,28 +14,38 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.operators.cleaning import null_token_scrub
+from wardflow.operators.cleaning import null_token_scrub, snake_case_columns
+from wardflow.schema import BRONZE_DDL, SOURCE_COLUMNS
 
 CORRUPT = "_corrupt_record"
 
 
-def _header(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    first = spark.read.option("encoding", encoding).text(path).first()
-    return [] if first is None else first[0].rstrip("\r").split(",")
+def files_by_header(spark: SparkSession, path: str, encoding: str = "utf-8") -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path``, grouped by the column names in their first line.
+
+    The driver gets one line of each file.
+    """
+    lines = (spark.read.option("encoding", encoding).text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+                     F.monotonically_increasing_id().alias("n")).where("at = 0"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "n").alias("header")).orderBy("file").collect():
+        found.setdefault(tuple(row["header"].rstrip("\r").split(",")), []).append(row["file"])
+    return found
 
 
-def read_extract_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
+def read_extract_csv(spark: SparkSession, path: str | list[str], names: list[str],
                      encoding: str = "utf-8", multiline: bool = False) -> DataFrame:
-    """All-string rows of header CSV files under ``path``, placeholder tokens kept.
+    """All-string rows of header CSV files with the columns ``names``, placeholder tokens kept.
 
-    ``columns`` defaults to the first file's header.  ``multiline`` allows
-    quoted line breaks; it reads each file in one task, so it is opt-in.
+    ``multiline`` allows quoted line breaks; it reads each file in one task, so it is opt-in.
     """
-    names = columns or _header(spark, path, encoding)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
                           + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.read.schema(schema)
@@ -50,11 +60,18 @@ def read_extract_csv(spark: SparkSession, path: str, columns: list[str] | None =
     return kept.select(*[F.col(f"`{n}`") for n in names])
 
 
-def csv_scan_strings(spark: SparkSession, path: str, columns: list[str] | None = None,
-                     encoding: str = "utf-8", multiline: bool = False) -> DataFrame:
-    """Bronze from CSV files: the all-string scan with placeholder tokens nulled."""
-    df = read_extract_csv(spark, path, columns, encoding, multiline)
-    return null_token_scrub(df, tuple(df.columns))
+def csv_scan_strings(spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = False) -> DataFrame:
+    """Bronze from CSV files: an all-string scan with snake-case names and placeholder tokens nulled.
+
+    Every file is read by its own header, so files may order their columns
+    differently or leave some out; those are NULL.
+    """
+    parts = [snake_case_columns(read_extract_csv(spark, files, list(names), encoding, multiline))
+             for names, files in files_by_header(spark, path, encoding).items()]
+    if not parts:
+        return spark.createDataFrame([], BRONZE_DDL).select(*SOURCE_COLUMNS)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return null_token_scrub(rows, tuple(rows.columns))
 
 
 def count_data_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:

@@ -13,19 +13,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it yields fewer splits.
-
-    A table landed as a few large row groups scans in a few tasks, leaving
-    most cores idle for the row-level cleaning.  Round-robin repartitioning
-    then pays one cheap shuffle for full parallelism.  A large table already
-    has at least one split per core and is left as it is, so no shuffle is
-    added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -47,3 +34,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for ``job`` under the shared folder (reruns replace its outputs)."""
     return os.path.join(shared_dir(spark), "wardflow", job)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared folder and read back.
+
+    Spark then knows its size in bytes and picks each join's strategy from that.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
