@@ -22,13 +22,15 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from wardflow.llm.pieces import SPLIT_PATTERN, TextEncoder
 
+#: Texts that a task encodes and decodes together.
+ROWS_AT_ONCE = 1000
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a file of base64 tokens and numbers."""
@@ -39,7 +41,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class MergeTransducer:
     """Encodes the bytes of one piece; see the module's description."""
 
-    def __init__(self, ranks: dict[bytes, int], max_transitions: int = 2_000_000):
+    def __init__(self, ranks: dict[bytes, int], max_transitions: int = 400_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.max_transitions = max_transitions
@@ -178,32 +180,25 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encoded(text: Column, path: str) -> Column:
-    """The token ids of a text as an array of integers; NULL counts as an empty text."""
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.astype("i4") for ids in codec(path).encode(texts)], dtype=object)
-
-    return encode(text)
-
-
-def decoded(ids: Column, path: str) -> Column:
-    """The text that token ids stand for."""
-
-    @F.pandas_udf(StringType())
-    def decode(lists: pd.Series) -> pd.Series:
-        own = codec(path)
-        return pd.Series([own.decode(np.asarray(x if x is not None else (), "i4")) for x in lists], dtype=object)
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded_text``, the text that these ids give back.
 
-    Rows are independent: nothing is shuffled.  NULL and empty texts have no ids
-    and decode to an empty text.  Columns of these names in ``docs`` are replaced.
+    Rows are independent: nothing is shuffled, and a task works on ``ROWS_AT_ONCE`` texts
+    at a time.  NULL and empty texts have no ids and decode to an empty text.
+    Columns of these names in ``docs`` are replaced.
     """
-    out = docs.withColumn("token_ids", encoded(F.col(text), path))
-    return out.withColumn("decoded_text", decoded(F.col("token_ids"), path))
+    docs = docs.drop("token_ids", "decoded_text")
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(path)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = list(own.encode(part.column(text).to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)]).astype("i4")
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype("i4")))
+                decoded = pa.array([own.decode(x) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, decoded], [*part.schema.names, "token_ids", "decoded_text"])
+
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())])
+    return docs.mapInArrow(code, schema)

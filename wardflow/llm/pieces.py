@@ -20,7 +20,7 @@ import regex
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Characters that are cut and looked up together.
-TEXT_AT_ONCE = 1 << 23
+TEXT_AT_ONCE = 1 << 22
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
@@ -69,7 +69,7 @@ class TextEncoder:
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], pattern: str = SPLIT_PATTERN,
-                 limit: int = 300_000):
+                 limit: int = 200_000):
         self._encode_pieces, self._findall = encode_pieces, regex.compile(pattern).findall
         self._chunks, self._pieces = Remembered(limit), Remembered(limit)
 

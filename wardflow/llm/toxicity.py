@@ -50,14 +50,14 @@ def _stems(word: str) -> list[str]:
 
 
 class _WordScores(dict):
-    """Scores of words, worked out from their stems when first asked for; forgets all at a million."""
+    """Scores of words, worked out from their stems when first asked for; forgets all at a quarter of a million."""
 
     def __init__(self, stems: dict[str, float]):
         super().__init__()
         self._stems = stems
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         best = OTHER_WORD
         for stem in _stems(word):
