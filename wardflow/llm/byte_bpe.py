@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from wardflow.llm.batches import bound_batches
 from wardflow.llm.pieces import SPLIT_PATTERN, TextEncoder
 
 #: Texts that a task encodes and decodes together.
@@ -187,6 +188,7 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
     at a time.  NULL and empty texts have no ids and decode to an empty text.
     Columns of these names in ``docs`` are replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("token_ids", "decoded_text")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.batches import bound_batches
+
 #: Items that one pass over the documents looks for (on average); more items take more passes.
 ITEMS_AT_ONCE = 20_000
 BLOCKS = 8
@@ -159,6 +161,7 @@ class ItemIndex:
 
 def _indexes(spark: SparkSession, items: DataFrame, shingle_words: int, least: float, radius: int) -> list[Broadcast]:
     """The items in parts of a bounded size, each sent to the tasks as an index."""
+    bound_batches(spark)
     parts, out = max(1, -(-items.count() // ITEMS_AT_ONCE)), []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text").collect()

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.batches import bound_batches
 from wardflow.llm.components import connected_components
 from wardflow.sources.tables import run_dir
 
@@ -115,6 +116,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     written once under the shared folder; everything after reads that narrow table.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     path = run_dir(spark, "simhash")
     docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).write.parquet(path)
     prints = spark.read.parquet(path)

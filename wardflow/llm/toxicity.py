@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.batches import bound_batches
+
 #: Labelled documents of either class that the log-odds and the calibration are fitted on at most (on average).
 TRAINING_DOCUMENTS = 20_000
 PREFIXES = (4, 5, 6, 8)
@@ -160,6 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column) -> ToxicityModel
     Only stems with a positive score come to the driver; the bounded sample bounds
     their number.  Without labels of both classes no word has a positive score.
     """
+    bound_batches(docs.sparkSession)
     rows = training_rows(docs, labels, learn_from).persist()
     n = {(r["toxic"], r["calibrates"]): r["count"] for r in rows.groupBy("toxic", "calibrates").count().collect()}
     toxic, clean = n.get((1, False), 0), n.get((0, False), 0)
@@ -230,6 +233,7 @@ def assess_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     NULL and empty texts have a score near zero and no passages.  Columns of these names
     in ``docs`` are replaced.  Nothing is shuffled; a task holds one batch of texts.
     """
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
     @F.pandas_udf("toxicity double, toxic_passages array<struct<first:int, end:int, score:double>>")
