@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wardflow.llm import decontamination, language, personal_data, sharding, toxicity
@@ -21,10 +23,43 @@ def test_maximal_segments_equal_their_definition():
                 return []
             return split(a, best[3]) + [best[0]] + split(best[4], b)
 
-        import numpy as np
         assert sorted(s for _, _, s in toxicity.maximal_segments(np.array(scores, float))) == sorted(split(0, len(scores)))
 
 
+def test_a_word_counts_once_in_each_passage():
+    rnd = random.Random(6)
+    worth = {"a": 0.3, "b": 0.2, "c": 0.12, "d": 0.4}
+    for _ in range(500):
+        words = [rnd.choice("abcd......") for _ in range(rnd.randrange(1, 30))]
+
+        def split(a, b, words=words):  # the best segment, then those left and right of it
+            def score(i, j):
+                once = {w for w in words[i:j] if w in worth}
+                return round(sum(worth[w] for w in once) + toxicity.OTHER_WORD * (j - i - len(once)), 9)
+
+            best = max(((score(i, j), -j, i) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
+            if best[0] <= 0:
+                return []
+            return split(a, best[2]) + [best[0]] + split(-best[1], b)
+
+        got = toxicity.passages_of(words, np.array([worth.get(w, toxicity.OTHER_WORD) for w in words]))
+        assert all(x[1] <= y[0] for x, y in zip(got, got[1:]))
+        assert max((s for _, _, s in got), default=0) == pytest.approx(max(split(0, len(words)), default=0))
+
+
+def test_later_passages_of_the_same_words_are_found():
+    # Made-up insults.
+    model = toxicity.ToxicityModel({"grumblex$": 3.0, "snarlix$": 3.0, "vexopod$": 3.0}, rate=2.0)
+    insults, calm = "grumblex snarlix vexopod", " word" * 300 + " "
+    _, passages = model.assess(insults + calm + insults)
+    assert [(a, b) for a, b, _ in passages] == [(0, 3), (303, 306)]
+    apart = calm.join(insults.split())
+    assert model.assess(apart)[1] == []
+    score, passages = model.assess(apart + calm + insults)
+    assert score > 0.7 and [(a, b) for a, b, _ in passages] == [(903, 906)]
+    assert model.assess("grumblex " * 300)[1] == []  # one word over and over is no passage
+
+
 def prose(rnd, words, n):
     return " ".join(rnd.choice(words) for _ in range(n))
 

@@ -6,7 +6,8 @@ less one standard error.  Inflected and made-up forms share a stem, so the same
 prefixes, and a word takes the best score of its own prefixes, down to one that clean texts use.  Any other word counts slightly
 against a passage.
 
-**Passages.**  One linear scan finds all maximal-scoring segments of a text.
+**Passages.**  One linear scan finds all maximal-scoring segments of a text.  Within a passage a
+word counts once, or one said over and over would make a passage; in the next passage it counts again.
 
 **Calibration.**  By extreme-value theory a clean text of n words has a segment of score S or
 more with probability 1 - exp(-K n exp(-lambda S)).  Lambda follows from the scores of words in
@@ -90,6 +91,56 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, float(y - x)) for a, b, x, y in held]
 
 
+def passages_of(words: list[str], scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """All maximal-scoring segments (start, end, score) in which a word's repeats score as any other word.
+
+    The best segment comes first, then the best ones left and right of it, and so on.  All of them
+    lie within the maximal segments of the plain scores.
+    """
+    out = []
+    for start, end, score in maximal_segments(scores):
+        hits = (np.flatnonzero(scores[start:end] > 0) + start).tolist()
+        if len({words[i] for i in hits}) == len(hits):
+            out.append((start, end, score))
+        else:
+            out += _counting_once(hits, [words[i] for i in hits], scores[hits].tolist())
+    return out
+
+
+def _counting_once(at: list[int], words: list[str], scores: list[float]) -> list[tuple[int, int, float]]:
+    """``passages_of`` for the toxic words of one segment, which stand at ``at``."""
+    best, first = np.zeros(len(at)), [-1] * len(at)  # for each last word: the best score, and the first word of that segment
+
+    def scan(low: int, high: int) -> None:
+        """Fill in the best segments that start at ``low`` or later."""
+        latest: dict[str, int] = {}  # a best segment starts with a word that doesn't come again in it
+        for k in range(low, high):
+            if first[k] >= low:  # this one and all later ones stay as they are
+                return
+            latest.pop(words[k], None)
+            latest[words[k]] = k
+            gained, best[k] = 0.0, 0.0
+            for i in reversed(latest.values()):
+                gained += scores[i] - OTHER_WORD
+                score = gained + OTHER_WORD * (at[k] + 1 - at[i])
+                if score > best[k]:
+                    best[k], first[k] = score, i
+            while (oldest := next(iter(latest.values()))) < first[k]:  # never the best start again
+                del latest[words[oldest]]
+
+    scan(0, len(at))
+    out, left = [], [(0, len(at))]
+    while left:
+        low, high = left.pop()
+        if low < high:
+            k = low + int(best[low:high].argmax())
+            out.append((at[first[k]], at[k] + 1, float(best[k])))
+            left.append((low, first[k]))
+            scan(k + 1, high)
+            left.append((k + 1, high))
+    return sorted(out)
+
+
 @dataclass
 class ToxicityModel:
     """Stem scores and the two parameters of the extreme-value law."""
@@ -103,16 +154,10 @@ class ToxicityModel:
         return {"stems": self.stems, "rate": self.rate, "size": self.size, "_scores": None}
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Each word's score; one that comes again adds nothing, or a word said over and over would make a passage."""
+        """Each word's score, wherever it stands."""
         if self._scores is None:
             self._scores = _WordScores(self.stems)
-        scores = np.fromiter(map(self._scores.__getitem__, words), "f8", len(words))
-        seen = set()
-        for i in np.flatnonzero(scores > 0).tolist():
-            if words[i] in seen:
-                scores[i] = OTHER_WORD
-            seen.add(words[i])
-        return scores
+        return np.fromiter(map(self._scores.__getitem__, words), "f8", len(words))
 
     def chance(self, score: float, n_words: int) -> float:
         """How likely a clean text of this length has a passage that scores as much."""
@@ -121,7 +166,7 @@ class ToxicityModel:
     def assess(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """A text's score from 0 to 1 and its significant passages as (first word, end, score)."""
         words = words_of(text)
-        segments = maximal_segments(self.word_scores(words)) if words else []
+        segments = passages_of(words, self.word_scores(words)) if words else []
         if not segments:
             # Nothing speaks for toxicity; shorter texts have had fewer chances to say so.
             return SIGNIFICANCE / (SIGNIFICANCE + 1) / (1 + math.log1p(len(words))) ** 0.1, []
@@ -201,7 +246,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column) -> ToxicityModel
                 hits = scores[scores > 0]
                 yield pd.DataFrame({"score": np.round(hits, 1), "kind": "word"})
                 yield pd.DataFrame({"score": [0.0], "kind": "length", "n": [len(words)]})
-                yield pd.DataFrame({"score": [round(s, 1) for _, _, s in maximal_segments(scores)], "kind": "segment"})
+                yield pd.DataFrame({"score": [round(s, 1) for _, _, s in passages_of(words, scores)], "kind": "segment"})
 
     def measured(batches):
         for frame in measure(batches):
