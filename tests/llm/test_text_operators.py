@@ -115,15 +115,22 @@ def test_benchmark_passages_with_edits(spark):
         for _ in range(rnd.randrange(4)):
             copy[rnd.randrange(len(copy))] = f"new{i}"
         docs.append((i, f"{prose(rnd, words, 50)} {' '.join(copy)}! {prose(rnd, words, 50)}"))
+    for k, text in items[:30]:  # documents shorter than the item
+        part = text.split()
+        docs += [(600 + k, " ".join(part[:-1])), (700 + k, " ".join(part[k % 9:])), (800 + k, " ".join([*part[:-3], "new"]))]
+    for i, doc in docs[2:]:
         for k, text in items[:30]:
-            a = re.findall(r"\w+", docs[-1][1].lower())
+            a = re.findall(r"\w+", doc.lower())
             b = text.split()
             bag = lambda w: Counter(tuple(w[j:j + 5]) for j in range(len(w) - 4))
-            if max(decontamination.weighted_similarity(bag(a[j:j + len(b)]), bag(b)) for j in range(len(a) - len(b) + 1)) >= 0.8:
+            if max(decontamination.weighted_similarity(bag(a[j:j + len(b)]), bag(b)) for j in range(max(1, len(a) - len(b) + 1))) >= 0.8:
                 want.add((i, k))
     table, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    got = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_passages(table, bench).collect()}
+    rows = decontamination.benchmark_passages(table, bench).collect()
+    got = {(r["doc_id"], r["item_id"]) for r in rows}
     assert got == want and len(want) > 40
+    assert {(600 + k, k) for k, _ in items[:30]} <= got
+    assert all(r["end_word"] <= len(re.findall(r"\w+", dict(docs)[r["doc_id"]])) for r in rows)
     kept = {r["doc_id"] for r in decontamination.without_benchmark(table, bench).collect()}
     assert kept == {i for i, _ in docs} - {i for i, _ in want}
 

@@ -7,7 +7,8 @@ block, so looking up all values near each block finds every item within the radi
 found is verified by the exact weighted similarity of the shingles.
 
 Windows that hold no shingle of an item have a similarity of zero with it, so only those
-around a shared shingle are fingerprinted.
+around a shared shingle are fingerprinted.  A document shorter than an item is one window,
+which is compared with it directly.
 """
 
 from __future__ import annotations
@@ -126,16 +127,35 @@ class ItemIndex:
                     best = None
                 if best is None or similarity > best[0]:
                     best = (similarity, start)
-            out.append((self.ids[k], best[1], best[1] + size, best[0]))
+            out.append((self.ids[k], best[1], min(best[1] + size, len(words)), best[0]))
         return sorted(out, key=lambda x: (x[1], x[0]))
 
+    def _told_apart(self, words: list[str], hashes: np.ndarray, low: int, high: int, width: int) -> np.ndarray:
+        """Shingles ``low`` to ``high``; those with words that the benchmark lacks get hashes of their own, to weigh like any other."""
+        own = hashes[low:high].copy()
+        for i in range(len(own)):
+            if any(w not in self.numbers for w in words[low + i:low + i + width]):
+                own[i] = xxhash.xxh64_intdigest(" ".join(words[low + i:low + i + width]))
+        return own
+
     def _windows(self, words: list[str], hashes: np.ndarray, hits: np.ndarray, width: int, found: dict) -> None:
-        # Words that the benchmark lacks get numbers of their own here, so that they weigh like any other.
         starts: dict[int, set[int]] = {}
+        longer: set[int] = set()  # items with more shingles than the document, but not too many to be similar
         for at in hits.tolist():
             for k, offset in self.owners[int(hashes[at])]:
-                if min(self.width, int(self.sizes[k])) == width:
-                    starts.setdefault(len(self.hashes[k]), set()).add(min(max(0, at - offset), max(0, len(hashes) - len(self.hashes[k]))))
+                count = len(self.hashes[k])
+                if min(self.width, int(self.sizes[k])) != width:
+                    continue
+                if count <= len(hashes):
+                    starts.setdefault(count, set()).add(min(max(0, at - offset), len(hashes) - count))
+                elif len(hashes) / count >= self.least:
+                    longer.add(k)
+        if longer:
+            bag = Counter(self._told_apart(words, hashes, 0, len(hashes), width).tolist())
+            for k in longer:
+                similarity = weighted_similarity(bag, self.bags[k])
+                if similarity >= self.least:
+                    found.setdefault(k, []).append((similarity, 0))
         for count, places in starts.items():
             # An edit before the shared shingle shifts the window by the words put in or left out.
             slack = int(count * (1 - self.least)) + 1
@@ -144,10 +164,7 @@ class ItemIndex:
                 if not len(run):
                     continue
                 low, high = int(run[0]), int(run[-1]) + count
-                own = hashes[low:high].copy()
-                for i in range(len(own)):
-                    if any(w not in self.numbers for w in words[low + i:low + i + width]):
-                        own[i] = xxhash.xxh64_intdigest(" ".join(words[low + i:low + i + width]))
+                own = self._told_apart(words, hashes, low, high, width)
                 sums = np.concatenate([np.zeros((1, 64), "i4"), np.cumsum(_bits(own), axis=0)])
                 prints = _pack(sums[run - low + count] - sums[run - low], count)
                 for start, fingerprint in zip(run.tolist(), prints.tolist(), strict=True):
@@ -173,8 +190,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, shingle_words: int = 5
                        radius: int = 23) -> DataFrame:
     """Passages of ``docs`` that repeat an item: doc_id, item_id, first_word, end_word, similarity.
 
-    ``items`` has ``item_id`` and ``text``.  A passage is a window as long as the item
-    whose weighted similarity over ``shingle_words`` words is at least ``least``; case and
+    ``items`` has ``item_id`` and ``text``.  A passage is a window as long as the item,
+    or a whole document shorter than it, whose weighted similarity over ``shingle_words`` words is at least ``least``; case and
     punctuation don't count.  NULL, empty and wordless texts match nothing.  Documents
     are read whole and not shuffled.
     """
