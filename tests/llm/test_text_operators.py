@@ -156,6 +156,8 @@ def test_accounts_and_redaction():
     text = "IBAN DE89 3704 0044 0532 0130 00, card 4111 1111 1111 1111, token = \"ab12cd34\", a.b@c.example, http://c.example/x."
     assert personal_data.redact(text) == "IBAN [ACCOUNT], card [CARD], token = \"[ACCOUNT]\", [EMAIL], [URL]."
     assert personal_data.redact("IBAN DE88 3704 0044 0532 0130 00") == "IBAN DE88 3704 0044 0532 0130 00"
+    for long in ("0123456789abcdef" * 4, "ab12-cd34_" * 6 + "x"):
+        assert personal_data.redact(f"token: {long}, then") == "token: [ACCOUNT], then"
     assert personal_data.redact(None) is None and find_personal_data(None) == []
 
 

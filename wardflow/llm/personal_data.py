@@ -9,7 +9,7 @@ outwards as far as its grammar goes and checks what it has:
 - ``card``: 12 to 19 digits, with at most a space or hyphen between two, that pass the Luhn check
 - ``phone``: a plus sign, then 9 to 15 digits with ``space ( ) . -`` among them
 - ``url``: a scheme, ``://`` and what follows up to white space, quotes or brackets
-- ``account``: behind a word such as ``account`` or ``token``, an identifier of 6 to 40 characters with a digit;
+- ``account``: behind a word such as ``account`` or ``token``, an identifier of 6 or more characters with a digit;
   behind ``iban``, an account number whose check digits are right
 
 Matches of one kind don't overlap: as in a left-to-right search, the next one starts after the end
@@ -35,7 +35,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _URL_REST = re.compile(r"[^\s\"'<>|()\[\]{}]*[^\s\"'<>|()\[\]{}.,;:!?]")
-_IDENTIFIER = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|id))?\s*[:=#]?\s*[\"']?([A-Za-z0-9][A-Za-z0-9_/+-]{4,38}[A-Za-z0-9])(?![A-Za-z0-9])", re.I)
+_IDENTIFIER = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|id))?\s*[:=#]?\s*[\"']?([A-Za-z0-9][A-Za-z0-9_/+-]{4,}[A-Za-z0-9])(?![A-Za-z0-9])", re.I)
 _IBAN = re.compile(r"(?:\s*(?:number|no\.?|nr\.?))?\s*[:=]?\s*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.I)
 _not_digits = re.compile(r"[^0-9]+")
 
