@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from wardflow.llm import decontamination, language, personal_data, sharding, toxicity
@@ -135,6 +136,23 @@ def test_benchmark_passages_with_edits(spark):
     assert kept == {i for i, _ in docs} - {i for i, _ in want}
 
 
+def test_many_benchmark_items_take_several_passes(spark, monkeypatch):
+    rnd = random.Random(7)
+    items = [(k, prose(rnd, [f"word{i}" for i in range(300)], 20)) for k in range(12)]
+    docs = [(k, f"before {text} after") for k, text in items[:8]] + [(None, "other words"), (50, None), (51, "other words")]
+    table, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 4)
+    held = []
+    broadcast, destroy = type(spark.sparkContext).broadcast, Broadcast.destroy
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, x: held.append(len(x.ids)) or broadcast(self, x))
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *rest: held.append(None) or destroy(self, *rest))
+    got = decontamination.benchmark_passages(table, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(k, k) for k in range(8)]
+    assert sum(held[::2]) == 12 and held[1::2] == [None] * 3  # one part is held at a time
+    kept = decontamination.without_benchmark(table, bench)
+    assert kept.columns == table.columns and Counter(map(tuple, kept.collect())) == Counter(docs[8:])
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 

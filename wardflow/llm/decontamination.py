@@ -15,16 +15,19 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import bound_batches
+from wardflow.sources.tables import stored
 
 #: Items that one pass over the documents looks for (on average); more items take more passes.
 ITEMS_AT_ONCE = 20_000
@@ -176,14 +179,28 @@ class ItemIndex:
                                 found.setdefault(k, []).append((similarity, start))
 
 
-def _indexes(spark: SparkSession, items: DataFrame, shingle_words: int, least: float, radius: int) -> list[Broadcast]:
-    """The items in parts of a bounded size, each sent to the tasks as an index."""
+def _parts(items: DataFrame) -> list[DataFrame]:
+    """The items in parts of a bounded size."""
+    parts = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
+
+
+def _in_passes(parts: list[DataFrame], settings: tuple[int, float, int], search: Callable[[Broadcast], DataFrame]) -> DataFrame:
+    """What ``search`` finds with an index of each part of the items, all together.
+
+    If there are several parts, each one's result is written and its index given up before the next part is
+    loaded, so neither the driver nor a task ever holds more than one.
+    """
+    spark, out = parts[0].sparkSession, []
     bound_batches(spark)
-    parts, out = max(1, -(-items.count() // ITEMS_AT_ONCE)), []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text").collect()
-        out.append(spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], shingle_words, least, radius)))
-    return out
+    for part in parts:
+        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.select("item_id", "text").collect()], *settings))
+        found = search(index)
+        if len(parts) > 1:
+            found = stored(found, "benchmark_passages")
+            index.destroy()
+        out.append(found)
+    return reduce(DataFrame.unionByName, out)
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8,
@@ -193,25 +210,31 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, shingle_words: int = 5
     ``items`` has ``item_id`` and ``text``.  A passage is a window as long as the item,
     or a whole document shorter than it, whose weighted similarity over ``shingle_words`` words is at least ``least``; case and
     punctuation don't count.  NULL, empty and wordless texts match nothing.  Documents
-    are read whole and not shuffled.
+    are read whole and not shuffled, once for each ``ITEMS_AT_ONCE`` items.
     """
-    indexes = _indexes(docs.sparkSession, items, shingle_words, least, radius)
+    def passages(index: Broadcast) -> DataFrame:
+        @F.pandas_udf("array<struct<item_id:long, first_word:int, end_word:int, similarity:double>>")
+        def search(texts: pd.Series) -> pd.Series:
+            names = ("item_id", "first_word", "end_word", "similarity")
+            return pd.Series([[dict(zip(names, hit)) for hit in index.value.find(t)] for t in texts], dtype=object)
 
-    @F.pandas_udf("array<struct<item_id:long, first_word:int, end_word:int, similarity:double>>")
-    def search(texts: pd.Series) -> pd.Series:
-        names = ("item_id", "first_word", "end_word", "similarity")
-        return pd.Series([[dict(zip(names, hit)) for index in indexes for hit in index.value.find(t)] for t in texts], dtype=object)
+        return docs.select("doc_id", F.explode(search("text")).alias("hit")).select("doc_id", "hit.*")
 
-    return docs.select("doc_id", F.explode(search("text")).alias("hit")).select("doc_id", "hit.*")
+    return _in_passes(_parts(items), (shingle_words, least, radius), passages)
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8,
                       radius: int = 23) -> DataFrame:
     """``docs`` without the documents that hold a passage of ``items``, as ``benchmark_passages`` finds them."""
-    indexes = _indexes(docs.sparkSession, items, shingle_words, least, radius)
+    parts = _parts(items)
+
+    def searched(index: Broadcast) -> DataFrame:
+        @F.pandas_udf("boolean")
+        def clean(texts: pd.Series) -> pd.Series:
+            return pd.Series([not index.value.find(t) for t in texts], dtype=bool)
 
-    @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([not any(index.value.find(t) for index in indexes) for t in texts], dtype=bool)
+        return docs.where(clean("text")) if len(parts) == 1 else docs.where(~clean("text")).select("text")
 
-    return docs.where(clean("text"))
+    found = _in_passes(parts, (shingle_words, least, radius), searched)
+    # Several passes write only the texts to leave out, not all documents each time.
+    return found if len(parts) == 1 else docs.join(found, "text", "left_anti").select(*docs.columns)
