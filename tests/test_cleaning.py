@@ -126,3 +126,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         one = bag(op(b.coalesce(1)).collect())
         many = bag(op(b.repartition(7, "patient_nbr")).collect())
         assert one == many, op.__name__
+
+
+def test_different_rows_of_one_hash_are_no_duplicates(spark, monkeypatch):
+    from wardflow.operators import quality
+    rows = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "c"), ("b", "c"), ("b", "c"), ("d", "e")], "x string, y string")
+    assert quality.duplicate_row_count(rows).first()[0] == 3
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit("same"))
+    assert quality.duplicate_row_count(rows).first()[0] == 3
+    assert quality.duplicate_row_count(rows.where("false")).first()[0] == 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.parse import age_bounds, decimal_value, whole_number
 from wardflow.functions.text import strip
 from wardflow.operators.cleaning import ROW_ID
+from wardflow.operators.enrich import join_stored
 from wardflow.schema import COUNT_COLUMNS, SOURCE_COLUMNS
 
 # Gender values accepted by the domain check, compared exactly.
@@ -61,15 +62,15 @@ def missing_profile_by_file(bronze: DataFrame, columns: tuple[str, ...] = SOURCE
 def duplicate_row_count(bronze: DataFrame) -> DataFrame:
     """Rows minus distinct rows over every column, NULL equal to NULL.
 
-    Rows are grouped by two 64-bit hashes of all their values and of which are
-    NULL, so whole rows never move: two of 10^12 different rows share both with a
-    chance below 10^-14.
+    A row whose hash occurs once has no duplicate.  Only rows that share a hash are
+    compared in full, so few whole rows move.
     """
     values = [F.col(f"`{c}`") for c in bronze.columns]
-    values += [v.isNull() for v in values]
-    groups = bronze.groupBy(*[F.xxhash64(F.lit(seed), *values) for seed in ("a", "b")]).agg(
-        F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
+    hashed = bronze.withColumn("__hash", F.xxhash64(*values))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash")
+    groups = (join_stored(hashed, repeated, "__hash", how="left_semi").groupBy(*values)
+              .agg(F.count(F.lit(1)).alias("__n")))
+    return groups.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint")
                       .alias("duplicates_all_rows"))
 
 
