@@ -170,7 +170,7 @@ def test_spans_equal_a_plain_search():
 
 
 def test_accounts_and_redaction():
-    # All numbers and addresses are made up or published as examples.
+    # All numbers, addresses and tokens are made up or published as examples.
     text = "IBAN DE89 3704 0044 0532 0130 00, card 4111 1111 1111 1111, token = \"ab12cd34\", a.b@c.example, http://c.example/x."
     assert personal_data.redact(text) == "IBAN [ACCOUNT], card [CARD], token = \"[ACCOUNT]\", [EMAIL], [URL]."
     assert personal_data.redact("IBAN DE88 3704 0044 0532 0130 00") == "IBAN DE88 3704 0044 0532 0130 00"
