@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import (
+    alignment,
     byte_bpe,
+    credentials,
     decontamination,
     embedding_join,
     language,
     personal_data,
+    resampling,
     sharding,
     simhash,
     token_files,
@@ -98,16 +101,38 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
                         F.col("lang_rejected").alias("rejected"))
 
 
-def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
-    found = read_table(spark, tables, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Of ``doc_id`` and its spans ``found``: the number of each of ``kinds``, a checksum of these, and all spans as text."""
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = joined(F.filter("found", lambda s: s["kind"].isin(*kinds)))
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, tables, "documents")
+    return _span_digest(docs.select("doc_id", personal_data.personal_data(F.col("text")).alias("found")), personal_data.KINDS[:4])
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of secrets in every document, with formats learned from those that rules find."""
+    docs = read_table(spark, tables, "documents")
+    found = credentials.secrets(F.col("text"), credentials.fit(docs))
+    return _span_digest(docs.select("doc_id", found.alias("found")), credentials.KINDS[:3])
+
+
+def align_tokenizers(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's links between the tokens of two vocabularies, rated by how common they are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.link_tokens(read_table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                 os.path.join(folder, "piece_bpe_32k.model"))
+
 
-    base = personal_data.KINDS[:4]
-    return found.select("doc_id", *map(count, base), F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(*base))).cast("binary"), 256)
-                        .alias("base_sha256"), joined(F.col("found")).alias("spans"))
+def resample_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark's texts, with every document's weight and score."""
+    drawn = resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

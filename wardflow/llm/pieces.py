@@ -21,9 +21,12 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 #: Characters that are cut and looked up together.
 TEXT_AT_ONCE = 1 << 22
+#: Bytes of chunks and of pieces, each, whose ids a worker remembers.
+REMEMBERED_BYTES = 96 << 20
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
+_MARKS = frozenset(".,;:!?")
 
 
 def pieces(chunk: str, findall: Callable[[str], list[str]]) -> list[str]:
@@ -33,57 +36,67 @@ def pieces(chunk: str, findall: Callable[[str], list[str]]) -> list[str]:
     if chunk[0] == " " or chunk[0].isalpha():
         if chunk[1:].isalpha():
             return [chunk]
-        if chunk[-1] in ".,;:!?" and chunk[1:-1].isalpha():
+        if chunk[-1] in _MARKS and chunk[1:-1].isalpha():
             return [chunk[:-1], chunk[-1]]
     return findall(chunk)
 
 
+def without_mark(chunk: str) -> tuple[str, ...]:
+    """A chunk as it is, or cut before a mark that stands right behind a letter at its end."""
+    return (chunk[:-1], chunk[-1]) if chunk[-1:] in _MARKS and chunk[-2:-1].isalpha() else (chunk,)
+
+
 class Remembered:
-    """A dictionary of at least the last ``limit`` and at most twice as many entries used.
+    """The ids of texts that were used lately, bound by bytes.
 
-    Full, the recent entries become the old ones and those before go; what is asked
-    for again comes back.
+    At half of ``limit`` the recent entries become the old ones and those before go; what is asked for again comes
+    back.  Only the keys of one call can go beyond the bound.
     """
 
     def __init__(self, limit: int):
-        self.limit, self.recent, self.old = limit, {}, {}
+        self.limit, self.recent, self.old, self.held = limit, {}, {}, 0
+
+    def keep(self, keys: list[str], ids: list[bytes]) -> None:
+        self.recent.update(zip(keys, ids, strict=True))
+        # An entry is two objects and their place in the dictionary; a character takes up to four bytes.
+        self.held += 200 * len(keys) + 4 * sum(map(len, keys)) + sum(map(len, ids))
 
     def missing(self, keys: list[str]) -> list[str]:
         """Bring the known ones of ``keys`` into ``recent``; return the others, each once."""
-        if len(self.recent) >= self.limit:
-            self.recent, self.old = {}, self.recent
-        out = []
-        for key in {*keys}.difference(self.recent):
-            value = self.old.get(key)
-            if value is None:
-                out.append(key)
-            else:
-                self.recent[key] = value
-        return out
+        if self.held >= self.limit // 2:
+            self.recent, self.old, self.held = {}, self.recent, 0
+        unknown = {*keys}.difference(self.recent)
+        back = [k for k in unknown if k in self.old] if self.old else []
+        if back:
+            self.keep(back, [self.old[k] for k in back])
+            unknown.difference_update(back)
+        return list(unknown)
 
 
 class TextEncoder:
     """Encodes whole texts, given ``encode_pieces``, which turns pieces into the bytes of their ids.
 
-    Words repeat, so only pieces that a worker hasn't met lately are encoded.
+    Words repeat, so only pieces that a worker hasn't met lately are encoded.  Without a ``pattern``, only a mark
+    behind a word is cut off, and ``encode_pieces`` gets the rest of a chunk as it is.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], pattern: str = SPLIT_PATTERN,
-                 limit: int = 200_000):
-        self._encode_pieces, self._findall = encode_pieces, regex.compile(pattern).findall
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], pattern: str | None = SPLIT_PATTERN,
+                 limit: int = REMEMBERED_BYTES):
+        self._encode_pieces = encode_pieces
+        findall = regex.compile(pattern).findall if pattern else None
+        self._split = (lambda c: pieces(c, findall)) if pattern else without_mark
         self._chunks, self._pieces = Remembered(limit), Remembered(limit)
 
     def _ids_of(self, parts: list[str]) -> list[bytes]:
         """The ids of chunks."""
         new = self._chunks.missing(parts)
-        recent = self._chunks.recent
         if new:
-            split = [pieces(c, self._findall) for c in new]
+            split = list(map(self._split, new))
             unknown = self._pieces.missing([p for ps in split for p in ps])
+            self._pieces.keep(unknown, self._encode_pieces(unknown))
             known = self._pieces.recent
-            known.update(zip(unknown, self._encode_pieces(unknown), strict=True))
-            recent.update((c, known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps]))
-                          for c, ps in zip(new, split, strict=True))
+            self._chunks.keep(new, [known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps]) for ps in split])
+        recent = self._chunks.recent
         return [recent[c] for c in parts]
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:

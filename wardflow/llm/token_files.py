@@ -21,6 +21,7 @@ leaves nothing that readers see.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -45,10 +46,14 @@ MANIFEST_SCHEMA = "file_no int, path string, n_documents long, n_ids long"
 DOCUMENT_SCHEMA = "doc_id long, position long, ids binary"
 
 
+#: A chunk without white space but a space before it and single line breaks between visible characters.
+_SINGLE_BREAKS = re.compile(r" ?\S++(?:\n\S++)*+")
+
+
 class LibraryEncoder:
-    """Encodes texts with a vocabulary of the tokenizers library, which gets each piece once.
+    """Encodes texts with a vocabulary of the tokenizers library, which gets each chunk once.
 
-    Unknown words go to the library together, a line each: a line break is a token
+    Unknown chunks go to the library together, a line each: a line break between visible characters is a token
     of its own there, so the ids can be cut at it again.
     """
 
@@ -57,22 +62,27 @@ class LibraryEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._break = self._ids("\n")
-        self.encode = TextEncoder(self._encode_pieces)
+        self._break = self._ids("\n")[0]
+        self.encode = TextEncoder(self._encode_chunks, pattern=None)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        words = [p for p in pieces if p[-1].isalpha()]
-        ids = self._ids("\n".join(words))
-        cuts = np.flatnonzero(ids == self._break[0]).tolist()
-        raw, bounds = ids.tobytes(), zip(words, [0, *[c + 1 for c in cuts]], [*cuts, len(ids)], strict=True) if words else ()
-        known = {word: raw[4 * a:4 * b] for word, a, b in bounds}
-        rest = [p for p in pieces if p not in known]
-        found = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        known.update((p, np.array(x.ids, "<u4").tobytes()) for p, x in zip(rest, found, strict=True))
-        return [known[p] for p in pieces]
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        out: list = [None] * len(chunks)
+        plain = [i for i, c in enumerate(chunks) if _SINGLE_BREAKS.fullmatch(c)]
+        if plain:
+            ids = self._ids("\n".join([chunks[i] for i in plain]))
+            # The break that ends each chunk comes after those within it.
+            last = np.cumsum([chunks[i].count("\n") + 1 for i in plain[:-1]], dtype="i8") - 1
+            ends = np.flatnonzero(ids == self._break)[last]
+            raw = ids.tobytes()
+            for i, a, b in zip(plain, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], strict=True):
+                out[i] = raw[4 * a:4 * b]
+        rest = [i for i, x in enumerate(out) if x is None]
+        for i, found in zip(rest, self._tokenizer.encode_batch_fast([chunks[i] for i in rest], add_special_tokens=False), strict=True):
+            out[i] = np.array(found.ids, "<u4").tobytes()
+        return out
 
 
 @lru_cache(maxsize=2)
