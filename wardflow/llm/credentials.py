@@ -46,7 +46,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_LENGTH)
-_WORD = re.compile(r"\w{4,}")
+#: A word of letters or a number; what mixes them may be a credential itself.
+_WORD = re.compile(r"(?<!\w)(?:[^\W\d_]{4,}+|[0-9]{4,}+)(?!\w)")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 
 Span = tuple[str, int, int]
