@@ -58,7 +58,7 @@ def test_merging_keeps_every_learned_value_possible():
 
 def test_fit_and_find_on_tables(spark):
     rnd = random.Random(6)
-    rows = [(i, f"ordinary words stand here {i}, token = {make_key(rnd)}", "x") for i in range(100)]
+    rows = [(i, f"ordinary words stand here {i}, token = {make_key(rnd)} and then some more words follow it here", "x") for i in range(100)]
     loose = make_key(rnd)
     rows += [(None, None, "x"), (7, "", "x"), (8, f"left here: {loose}", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found string")
