@@ -29,7 +29,7 @@ from wardflow.sources.tables import stored
 #: The most frequent pairs, so many at most, are looked up in memory; the rest are joined.
 PAIRS_IN_MEMORY = 1 << 20
 #: Texts that a task aligns together.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2000
 #: A few hundred characters up to a space between words: neither vocabulary merges across it, and short texts are encoded faster.
 _PART = re.compile(r"(?s).{300}[^ ]*[^ ](?= \S)")
 _ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
