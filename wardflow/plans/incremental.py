@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.cleaning import null_token_scrub
 from wardflow.operators.deliveries import latest_versions
+from wardflow.operators.history import delivery_events, merge_events
 from wardflow.schema import BRONZE_COLUMNS, BRONZE_DDL, SOURCE_COLUMNS
 
 MARKER = "_SUCCESS"
@@ -166,3 +167,21 @@ def merge_batch(batch: DataFrame, state_dir: str, batch_key: str | None = None)
         agg.unpersist()
     _touch(spark, os.path.join(target, MARKER))
     return target
+
+
+def append_events(batch: DataFrame, events_dir: str) -> None:
+    """Add what ``batch`` (bronze rows) says about each encounter to an event store; only the new events are written.
+
+    Loads may come in any order, and again: events merge when they are read.
+    """
+    commits = list_commits(batch.sparkSession, events_dir)
+    delivery_events(batch).write.mode("errorifexists").parquet(os.path.join(events_dir, _new_commit_name(commits)))
+
+
+def read_events(spark: SparkSession, events_dir: str) -> DataFrame:
+    """All committed events, one for each encounter and landing time."""
+    commits = list_commits(spark, events_dir)
+    if not commits:
+        return delivery_events(spark.createDataFrame([], BRONZE_DDL))
+    events = spark.read.parquet(*commits)
+    return events if len(commits) == 1 else merge_events(events)

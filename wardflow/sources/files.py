@@ -5,23 +5,27 @@
   with NULL and blank lines skipped.  Spark's CSV modes cannot do this on
   their own (DROPMALFORMED also drops short rows, PERMISSIVE truncates long
   ones), so rows are read PERMISSIVE with the corrupt-record column and
-  column pruning off, and a corrupt row is kept only when its unquoted field
-  count fits the header.
+  column pruning off, and a corrupt row is kept only when its number of fields
+  fits the header.
 * :func:`file_lines` turns text files into ``(file_name, line_no, line)`` rows,
-  the input of the record and lookup parsers.  Each file is read whole by
-  one task, which suits lookup files and landed extracts of bounded size.
+  the input of the record and lookup parsers.  Files are split and read in parallel; line
+  numbers follow from how many lines each split holds.
 """
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators.cleaning import null_token_scrub, snake_case_columns
+from wardflow.operators.enrich import join_stored
 from wardflow.schema import BRONZE_DDL, SOURCE_COLUMNS
+from wardflow.sources.lines import read_line
+from wardflow.sources.tables import stored
 
 CORRUPT = "_corrupt_record"
 
@@ -36,7 +40,7 @@ def files_by_header(spark: SparkSession, path: str, encoding: str = "utf-8") ->
                      F.monotonically_increasing_id().alias("n")).where("at = 0"))
     found: dict[tuple[str, ...], list[str]] = {}
     for row in lines.groupBy("file").agg(F.min_by("value", "n").alias("header")).orderBy("file").collect():
-        found.setdefault(tuple(row["header"].rstrip("\r").split(",")), []).append(row["file"])
+        found.setdefault(tuple(next(csv.reader([row["header"].rstrip("\r")]), [""])), []).append(row["file"])
     return found
 
 
@@ -54,9 +58,7 @@ def read_extract_csv(spark: SparkSession, path: str | list[str], names: list[str
                     multiLine=str(multiline).lower(), ignoreLeadingWhiteSpace="false",
                     ignoreTrailingWhiteSpace="false", nullValue="\u0000", emptyValue="")
            .csv(path))
-    unquoted = F.regexp_replace(F.col(CORRUPT), '"[^"]*"', "")
-    n_fields = F.size(F.split(unquoted, ",", -1))
-    kept = raw.where(F.col(CORRUPT).isNull() | (n_fields <= len(names)))
+    kept = raw.where(F.col(CORRUPT).isNull() | (read_line(F.col(CORRUPT))[1] < len(names)))
     return kept.select(*[F.col(f"`{n}`") for n in names])
 
 
@@ -84,11 +86,16 @@ def count_data_lines(spark: SparkSession, path: str, encoding: str = "utf-8") ->
 def file_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """``(file_name, line_no, line)`` for every physical line of the files under ``path``.
 
-    Line order comes from the position in the file, never from row ids.  A
-    final line feed does not start an extra line.
+    A file of any size is read by many tasks, each from its own byte position on.  A line's number is its place in
+    its split plus the lines of the splits before, which are counted first.  A carriage return
+    stays on its line, and a final line feed does not start an extra line.
     """
-    whole = spark.read.option("wholetext", "true").option("encoding", encoding).text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.regexp_replace("value", "\n$", "").alias("value"))
-    return whole.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    text = spark.read.options(encoding=encoding, lineSep="\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("__at"),
+        F.monotonically_increasing_id().alias("__n"), F.col("value").alias("line"))
+    lines = stored(text, "file_lines")  # once, so that both passes see the same splits
+    before = Window.partitionBy("file_name").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file_name", "__at").agg(F.count(F.lit(1)).alias("__lines"), F.min("__n").alias("__first"))
+              .select("file_name", "__at", "__first", F.coalesce(F.sum("__lines").over(before), F.lit(0)).alias("__before")))
+    return join_stored(lines, splits, ["file_name", "__at"], "inner").select(
+        "file_name", (F.col("__before") + F.col("__n") - F.col("__first") + 1).alias("line_no"), "line")

@@ -67,7 +67,7 @@ _CLOSED = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 _OPEN = r'(?s)(^|,)".*\z'
 
 
-def _read_line(text: Column) -> tuple[Column, Column]:
+def read_line(text: Column) -> tuple[Column, Column]:
     """Whether a line that starts outside quotes ends inside them, and its commas outside quotes."""
     rest = F.regexp_replace(text, _CLOSED, "$1")
     return rest.rlike(_OPEN).cast("int"), _count_char(F.regexp_replace(rest, _OPEN, "$1"), ",")
@@ -77,9 +77,9 @@ def quote_states(lines: DataFrame) -> DataFrame:
     """Adds to ``(file_name, line_no, text)`` whether each line starts and ends inside quotes
     (``__pin``, ``__pout``) and its commas outside quotes (``__commas``)."""
     quoted = F.col("text").contains('"')
-    from_outside, commas = _read_line(F.col("text"))
+    from_outside, commas = read_line(F.col("text"))
     # A line that starts inside quotes reads like one with the opening quote put before it.
-    from_inside, commas_inside = _read_line(F.concat(F.lit('"'), F.col("text")))
+    from_inside, commas_inside = read_line(F.concat(F.lit('"'), F.col("text")))
     base = (lines.withColumn("__out0", F.when(quoted, from_outside).otherwise(0))
             .withColumn("__out1", F.when(quoted, from_inside).otherwise(1))
             .withColumn("__turn", ((F.col("__out0") == 1) & (F.col("__out1") == 0)).cast("int")))
