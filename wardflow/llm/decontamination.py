@@ -57,14 +57,13 @@ def _pack(sums: np.ndarray, n: np.ndarray | int) -> np.ndarray:
 class ItemIndex:
     """Finds benchmark items in texts; holds ``items`` as (id, text) pairs.
 
-    Items shorter than a shingle count as one shingle of all their words; items
-    without words match nothing.
+    Items with fewer words than a shingle match nothing: such a few words stand in any text.
     """
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int, least: float, radius: int):
         self.width, self.least, self.radius = shingle_words, least, radius
         words = [(i, _words((t or "").lower())) for i, t in items]
-        words = [(i, w) for i, w in words if w]
+        words = [(i, w) for i, w in words if len(w) >= shingle_words]
         self.numbers = {w: n + 1 for n, w in enumerate(sorted({w for _, ws in words for w in ws}))}
         self.ids = [i for i, _ in words]
         codes = [np.array([self.numbers[w] for w in ws], "u8") for _, ws in words]
@@ -203,17 +202,29 @@ def _in_passes(parts: list[DataFrame], settings: tuple[int, float, int], search:
     return reduce(DataFrame.unionByName, out)
 
 
+def short_items(items: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """The ``items`` that are too short to be looked for, those without a text included."""
+
+    @F.pandas_udf("int")
+    def n_words(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(_words((t or "").lower())) for t in texts], dtype="int32")
+
+    return items.where(n_words("text") < shingle_words)
+
+
 def benchmark_passages(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8,
                        radius: int = 23) -> DataFrame:
     """Passages of ``docs`` that repeat an item: doc_id, item_id, first_word, end_word, similarity.
 
-    ``items`` has ``item_id`` and ``text``.  A passage is a window as long as the item,
+    ``items`` has ``item_id`` and ``text``; those of fewer than ``shingle_words`` words aren't looked for (see ``short_items``).  A passage is a window as long as the item,
     or a whole document shorter than it, whose weighted similarity over ``shingle_words`` words is at least ``least``; case and
     punctuation don't count.  NULL, empty and wordless texts match nothing.  Documents
     are read whole and not shuffled, once for each ``ITEMS_AT_ONCE`` items.
     """
+    kind = items.schema["item_id"].dataType.simpleString()
+
     def passages(index: Broadcast) -> DataFrame:
-        @F.pandas_udf("array<struct<item_id:long, first_word:int, end_word:int, similarity:double>>")
+        @F.pandas_udf(f"array<struct<item_id:{kind}, first_word:int, end_word:int, similarity:double>>")
         def search(texts: pd.Series) -> pd.Series:
             names = ("item_id", "first_word", "end_word", "similarity")
             return pd.Series([[dict(zip(names, hit)) for hit in index.value.find(t)] for t in texts], dtype=object)

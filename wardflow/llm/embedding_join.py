@@ -196,13 +196,13 @@ def near_vectors(table: DataFrame, least: float = 0.98) -> DataFrame:
     """Each vector's ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors with equal labels link when their cosine is at least ``least``.  Vectors that are
-    NULL, empty, zero or hold a NULL or non-finite component, and those without a label,
-    link with nothing; nor do vectors with different numbers of components.  Equal vectors
+    NULL, empty, zero or hold a NULL or non-finite component, and those without a label or
+    ``vec_id``, link with nothing; nor do vectors with different numbers of components.  Equal vectors
     are compared as one and count as links of each other.  ``component_id`` is the smallest
     ``vec_id`` reached over links; ``kept`` marks the vector that it names.
     """
     spark = table.sparkSession
-    rows = table.select("vec_id", "label", F.when(usable(F.col("embedding"), F.col("label")), F.col("embedding")).alias("embedding"))
+    rows = table.select("vec_id", "label", F.when(F.col("vec_id").isNotNull() & usable(F.col("embedding"), F.col("label")), F.col("embedding")).alias("embedding"))
     path = run_dir(spark, "embedding_classes")
     (rows.where("embedding IS NOT NULL").groupBy("label", "embedding")
      .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).write.parquet(path))

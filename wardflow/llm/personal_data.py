@@ -9,8 +9,8 @@ outwards as far as its grammar goes and checks what it has:
 - ``card``: 12 to 19 digits, with at most a space or hyphen between two, that pass the Luhn check
 - ``phone``: a plus sign, then 9 to 15 digits with ``space ( ) . -`` among them
 - ``url``: a scheme, ``://`` and what follows up to white space, quotes or brackets
-- ``account``: behind a word such as ``account`` or ``token``, an identifier of 6 or more characters with a digit;
-  behind ``iban``, an account number whose check digits are right
+- ``account``: behind a word such as ``account`` or ``token`` of its own, an identifier of 6 or more characters with a digit that
+  isn't a date or range of years; behind ``iban``, an account number whose check digits are right
 
 Matches of one kind don't overlap: as in a left-to-right search, the next one starts after the end
 of the last, also if that one failed its check.
@@ -35,8 +35,13 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _URL_REST = re.compile(r"[^\s\"'<>|()\[\]{}]*[^\s\"'<>|()\[\]{}.,;:!?]")
-_IDENTIFIER = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|id))?\s*[:=#]?\s*[\"']?([A-Za-z0-9][A-Za-z0-9_/+-]{4,}[A-Za-z0-9])(?![A-Za-z0-9])", re.I)
-_IBAN = re.compile(r"(?:\s*(?:number|no\.?|nr\.?))?\s*[:=]?\s*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.I)
+# Behind a cue: white space or a sign, maybe with a word for "number" before it.  What was taken is never given back, so
+# long white space is read once.
+_BEHIND = r"(?![A-Za-z0-9_-])[\"']?+(?:\s*+(?:number|no\.?|nr\.?|id)(?![A-Za-z0-9]))?+\s*+[:=#]?+\s*+[\"']?+"
+_IDENTIFIER = re.compile(_BEHIND + r"([A-Za-z0-9](?:[A-Za-z0-9_/+-]*[A-Za-z0-9])?+)", re.I)
+_IBAN = re.compile(_BEHIND + r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", re.I)
+#: A year, a range of years or a date, which texts name behind such words too.
+_YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[-/][0-9]{1,4}){0,2}")
 _not_digits = re.compile(r"[^0-9]+")
 
 Span = tuple[str, int, int]
@@ -114,7 +119,8 @@ def find_personal_data(text: str | None) -> list[Span]:
         elif not text[start - 1:start].isalnum() and start >= done["account"]:
             iban = text[start:end + 1].lower() == "iban"
             if m := (_IBAN if iban else _IDENTIFIER).match(text, end + 1):
-                take("account", m.start(1), m.end(1), _iban(m[1]) if iban else any(c in "0123456789" for c in m[1]))
+                take("account", m.start(1), m.end(1), _iban(m[1]) if iban else (
+                    len(m[1]) >= 6 and any(c in "0123456789" for c in m[1]) and not _YEARS.fullmatch(m[1])))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -20,27 +20,33 @@ from pyspark.sql import functions as F
 
 from wardflow.sources.tables import shared_dir
 
-SLOTS = 8192
+LEAST_SLOTS = 8192
 VIRTUAL_NODES = 64
 
 
-def _slot(position: Column) -> Column:
+def ring_slots(n_shards: int) -> int:
+    """Slots for so many shards, a power of two: four or more for each virtual node, so that few share one."""
+    return max(LEAST_SLOTS, 1 << (4 * VIRTUAL_NODES * n_shards - 1).bit_length())
+
+
+def _slot(position: Column, slots: int) -> Column:
     """The ring slot of a 64-bit hash."""
-    return F.shiftrightunsigned(position, 64 - SLOTS.bit_length() + 1).cast("int")
+    return F.shiftrightunsigned(position, 64 - slots.bit_length() + 1).cast("int")
 
 
 def ring(spark, n_shards: int) -> DataFrame:
     """Each slot with the shard of the first virtual node at or after it, clockwise."""
+    n_slots = ring_slots(n_shards)
     nodes = (spark.range(n_shards * VIRTUAL_NODES)
              .select((F.col("id") % n_shards).cast("int").alias("shard"), (F.col("id") / n_shards).cast("int").alias("copy"))
-             .select("shard", _slot(F.xxhash64(F.lit("node"), "shard", "copy")).alias("slot"))
+             .select("shard", _slot(F.xxhash64(F.lit("node"), "shard", "copy"), n_slots).alias("slot"))
              .groupBy("slot").agg(F.min("shard").alias("shard")))
     # The first node stands a second time one turn on, for the slots after the last node.
     first = nodes.agg(F.min_by("shard", "slot").alias("first_shard"))
-    slots = spark.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
-    ahead = Window.orderBy("slot").rowsBetween(0, Window.unboundedFollowing)
+    slots = spark.range(n_slots).select(F.col("id").cast("int").alias("slot"))
+    ahead = Window.orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, 0)  # a running frame, seen from the end
     return (slots.join(nodes, "slot", "left").crossJoin(F.broadcast(first))  # one row
-            .select("slot", F.coalesce(F.first("shard", ignorenulls=True).over(ahead), "first_shard").alias("shard")))
+            .select("slot", F.coalesce(F.last("shard", ignorenulls=True).over(ahead), "first_shard").alias("shard")))
 
 
 def _places(counts: DataFrame, n_shards: int) -> DataFrame:
@@ -64,7 +70,7 @@ def _places(counts: DataFrame, n_shards: int) -> DataFrame:
             .withColumn("over", F.col("n") - F.col("kept"))
             .withColumn("level", F.sum(F.col("over") - F.col("room")).over(around.rowsBetween(before, 0)))
             .withColumn("turn", F.min_by("slot", F.struct("level", "slot")).over(every))
-            .withColumn("step", F.pmod(F.col("slot") - F.col("turn") - 1, F.lit(SLOTS))))
+            .withColumn("step", F.pmod(F.col("slot") - F.col("turn") - 1, F.lit(ring_slots(n_shards)))))
     turned = Window.orderBy("step").rowsBetween(before, -1)
     flow = (flow.withColumn("over_from", F.coalesce(F.sum("over").over(turned), F.lit(0)))
             .withColumn("room_from", F.coalesce(F.sum("room").over(turned), F.lit(0)))
@@ -104,7 +110,7 @@ def shard_rows(docs: DataFrame, n_shards: int, key: str = "doc_id", text: str =
         F.col(key).alias(key), (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32"))
     position = F.when(F.col(key).isNull(), F.xxhash64("text_crc32", "size")).otherwise(F.xxhash64(key))
-    rows = rows.withColumn("position", position).withColumn("ring_slot", _slot(F.col("position")))
+    rows = rows.withColumn("position", position).withColumn("ring_slot", _slot(F.col("position"), ring_slots(n_shards)))
     ranks = Window.partitionBy("ring_slot").orderBy("position", key, "text_crc32", "size")
     ranked = rows.withColumn("rank", F.row_number().over(ranks).cast("long") - 1)
     counts = (ring(docs.sparkSession, n_shards).join(rows.groupBy(F.col("ring_slot").alias("slot")).count(), "slot", "left")
