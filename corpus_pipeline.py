@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import byte_bpe, decontamination, jobs, personal_data, simhash, toxicity
-from wardflow.sources.tables import read_table, run_dir
+from wardflow.sources.tables import read_table, run_dir, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,9 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; documents without an id stay."""
-    copies = simhash.near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, the row with the smallest id; of rows that share it, or have none, a single one."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    keyed = numbered.select(F.struct("doc_id", "_row").alias("doc_id"), "text")
+    copies = simhash.near_duplicates(keyed, shingle_words=4, max_bits=4).where("doc_id != component_id")
+    return numbered.join(copies.select("doc_id._row"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
