@@ -14,6 +14,7 @@ TEXTS = [
     (1, "The same words, the same links."), (1, "The same words, the same links."), (2, None), (3, ""), (None, "no id\tand a tab  "), (4, " "), (5, "\n\n x"),
     (6, "a ▁ b"), (7, "<|endoftext|> <s> <0x41> 漢字です。 \x00 é́ 🙂🙂 Ünï"), (8, "=" * 3000 + " " + "-" * 701 + "\n" * 50), (9, "naïve " * 700),
     (10, "Unbelievably straightforward tokenization; internationalisation's hyperparameters!"),
+    (11, "a  b  c \n d\n e"), (12, "x\x1c \x1cy \xa0z\xa0 \u3000"), (13, " before and behind "),
 ]
 
 
@@ -69,3 +70,12 @@ def test_equals_brute_force(spark, paths, in_memory):
 
 def test_no_documents(spark, paths):
     assert alignment.link_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths).count() == 0
+
+
+def test_forgotten_words_are_aligned_again(paths):
+    texts = [t or "" for _, t in TEXTS]
+    one, other = alignment.aligner(*paths), alignment.Aligner(*paths, limit=1)
+    for some in (texts, texts[::-1], texts[:3], []):
+        for x, y in zip(one.align(some), other.align(some), strict=True):
+            assert (x is None) == (y is None) and (x is None or (x[:4] == y[:4] and all((p == q).all() for p, q in zip(x[4:], y[4:]))))
+    assert len(other._known) < len(one._known)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,15 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import bound_batches
-from wardflow.llm.token_files import library_encoder
 from wardflow.sources.tables import stored
 
 #: The most frequent pairs, so many at most, are looked up in memory; the rest are joined.
 PAIRS_IN_MEMORY = 1 << 20
 #: Texts that a task aligns together.
 TEXTS_AT_ONCE = 2000
-#: A few hundred characters up to a space between words: neither vocabulary merges across it, and short texts are encoded faster.
-_PART = re.compile(r"(?s).{300}[^ ]*[^ ](?= \S)")
+#: Words that go to the vocabularies as one text.
+WORDS_AT_ONCE = 128
+#: Bytes of aligned words that a worker remembers.
+REMEMBERED_BYTES = 200 << 20
+_SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
+_CUT = re.compile(r"(?<! )(?= \S)")
 _ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
@@ -47,12 +51,31 @@ def _runs(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def _summed(owners: np.ndarray, pairs: np.ndarray, links: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each owner's distinct pairs, one owner after the other, with the sum of their links; and how many each has."""
+    keys, at = np.unique(owners << 32 | pairs, return_inverse=True)
+    return keys & 0xFFFFFFFF, np.bincount(at, links, len(keys)).astype("i8"), np.bincount(keys >> 32, minlength=n_owners)
+
+
+def words_of(text: str) -> list[str]:
+    """A text cut at spaces between words, where neither vocabulary merges across; more spaces in a row stay with their word."""
+    if _SPACE_BEFORE_SPACE.search(" " + text):
+        return [part[1:] for part in _CUT.split(" " + text) if part]
+    return text.split(" ")
+
+
 class Aligner:
-    """Encodes texts with both vocabularies and groups their tokens by the bytes that they cover."""
+    """Encodes texts with both vocabularies and groups their tokens by the bytes that they cover.
+
+    Tokens of both end between words, so each distinct word is aligned once, and a text's groups are those of its words.
+    """
 
-    def __init__(self, path_a: str, path_b: str):
+    def __init__(self, path_a: str, path_b: str, limit: int = REMEMBERED_BYTES):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        self._encode_a = library_encoder(path_a).encode
+        from tokenizers import Tokenizer
+        self._a = Tokenizer.from_file(path_a)
+        self._a.encode_special_tokens = True
         self._b = b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         byte_of = _byte_of()
         with open(path_a, encoding="utf-8") as file:
@@ -63,25 +86,22 @@ class Aligner:
                 self.bytes_a[i] = bytes(byte_of[c] for c in token)
         self.bytes_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i) else
                         b.id_to_piece(i).replace("\u2581", " ").encode() for i in range(b.get_piece_size())]
+        if len(self.bytes_a) * len(self.bytes_b) > 1 << 32:
+            raise ValueError("the vocabularies are too large: a pair of ids has to fit into 32 bits")
         # Of two ids with the same bytes, the piece goes before the single byte.
         of_bytes = {x: i for i, x in sorted(enumerate(self.bytes_b), key=lambda e: not b.is_byte(e[0])) if x}
         self.same = np.array([of_bytes.get(x, -1) if x else -1 for x in self.bytes_a], "i8")
         self._sizes = [np.array(list(map(len, x)), "i8") for x in (self.bytes_a, self.bytes_b)]
         # Each id as text, with what stands behind it: within a group, or at the end of its side.
         self._texts = [f"{i}{end}" for x, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for end in ends for i in range(len(x))]
+        self._limit = limit
+        self._forget()
 
-    def _encode_b(self, texts: list[str]) -> Iterator[np.ndarray]:
-        parts, counts = [], []
-        for text in texts:
-            before, at = len(parts), 0
-            for m in _PART.finditer(text):
-                parts.append(text[at:m.end()])
-                at = m.end() + 1  # the vocabulary adds a space before each part
-            parts.append(text[at:])
-            counts.append(len(parts) - before)
-        ids = iter(self._b.encode(parts, num_threads=1))
-        for n in counts:
-            yield np.array([i for _ in range(n) for i in next(ids)], "i8")
+    def _forget(self) -> None:
+        self._held, self._known = 0, {}  # the place of each known word in what follows
+        self._groups: list[str] = []
+        self._counts = np.zeros((0, 4), "i8")  # tokens of either side, groups, pairs
+        self._pairs = self._links = np.zeros(0, "i8")
 
     def align(self, texts: list[str]) -> Iterator[tuple | None]:
         """For each text its numbers of tokens and groups, the groups as text, and its distinct pairs with their links.
@@ -89,12 +109,69 @@ class Aligner:
         None for a text without tokens.  A pair is a number: the first id times the size of the second vocabulary, plus
         the second id.
         """
-        for text, a, b in zip(texts, self._encode_a([" " + t for t in texts]), self._encode_b(texts), strict=True):
+        words, ends = [], [0]
+        for text in texts:
+            if text:
+                words += words_of(text)
+            ends.append(len(words))
+        if self._held > self._limit:
+            self._forget()
+        new = [w for w in dict.fromkeys(words) if w not in self._known]
+        if new:
+            self._learn(new)
+        at = np.fromiter(map(self._known.__getitem__, words), "i8", len(words))
+        counts = self._counts[at]
+        n_pairs = counts[:, 3]
+        first = (np.cumsum(self._counts[:, 3]) - self._counts[:, 3])[at]
+        where = np.repeat(first, n_pairs) + _runs(n_pairs)
+        pairs, links, sizes = _summed(np.repeat(np.repeat(np.arange(len(texts)), np.diff(ends)), n_pairs),
+                                      self._pairs[where], self._links[where], len(texts))
+        # A word without groups is one that the second vocabulary doesn't give back.
+        totals = np.zeros((len(words) + 1, 4), "i8")
+        np.cumsum(np.column_stack([counts[:, :3], counts[:, 2] == 0]), axis=0, out=totals[1:])
+        totals, last = np.diff(totals[ends], axis=0).tolist(), np.cumsum(sizes).tolist()
+        for i, (n_a, n_b, n_groups, n_lost) in enumerate(totals):
+            if n_lost or not n_groups:
+                yield None
+                continue
+            groups = "".join(map(self._groups.__getitem__, at[ends[i]:ends[i + 1]].tolist()))[:-1]
+            own = slice(last[i] - int(sizes[i]), last[i])
+            yield n_a, n_b, n_groups, groups, pairs[own], links[own]
+
+    def _learn(self, words: list[str]) -> None:
+        """Align words that aren't known yet."""
+        # White space at either end would merge with the space between two words.
+        joined = [w for w in words if not (w[0].isspace() or w[-1].isspace())]
+        left = [joined[i:i + WORDS_AT_ONCE] for i in range(0, len(joined), WORDS_AT_ONCE)]
+        left += [[w] for w in words if w[0].isspace() or w[-1].isspace()]
+        found, lost, a, b = [], [], [], []
+        while left:
+            some = left.pop()
+            text = " ".join(some)
+            ids = self._b.encode(text)
             # A byte-level vocabulary gives back every text; one of pieces may not.
-            whole = text and b"".join(map(self.bytes_b.__getitem__, b.tolist())) == (" " + text).encode()
-            yield self._group(a.astype("i8"), b) if whole else None
-
-    def _group(self, a: np.ndarray, b: np.ndarray) -> tuple:
+            if b"".join(map(self.bytes_b.__getitem__, ids)) == (" " + text).encode():
+                found += some
+                a.append(np.array(self._a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, "i8"))
+                b.append(np.array(ids, "i8"))
+            elif len(some) > 1:
+                left += [[w] for w in some]
+            else:
+                lost += some
+        counts = np.zeros((len(found) + len(lost), 4), "i8")
+        if found:
+            counts[:len(found)], groups, pairs, links = self._group(found, np.concatenate(a), np.concatenate(b))
+            self._groups += groups
+            self._pairs, self._links = np.concatenate([self._pairs, pairs]), np.concatenate([self._links, links])
+            self._held += sum(map(len, groups)) + 16 * len(pairs)
+        self._groups += [""] * len(lost)
+        self._known.update(zip(found + lost, range(len(self._known), len(self._known) + len(counts)), strict=True))
+        self._counts = np.concatenate([self._counts, counts])
+        # A word is two objects, their places and its row of counts; a character takes up to four bytes.
+        self._held += 250 * len(words) + 4 * sum(map(len, words))
+
+    def _group(self, words: list[str], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Of words that follow each other: the counts and groups of each, and their pairs and links in the same order."""
         ends_a, ends_b = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         last_a, last_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)  # the tokens that end a group
@@ -106,26 +183,31 @@ class Aligner:
         code_b[last_b] += size_b
         code[np.arange(len(a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)] = code_a
         code[np.arange(len(b)) + np.repeat(np.cumsum(n_a), n_b)] = code_b
-        groups = "".join(map(self._texts.__getitem__, code.tolist()))[:-1]
-        pairs, links = self._pairs(a, b, last_a, last_b, n_a, n_b)
-        return len(a), len(b), len(cuts), groups, pairs, links
-
-    def _pairs(self, a, b, last_a, last_b, n_a, n_b) -> tuple[np.ndarray, np.ndarray]:
+        texts = list(map(self._texts.__getitem__, code.tolist()))
+        last = np.searchsorted(cuts, np.cumsum([len(w.encode()) + 1 for w in words]))  # the group that ends each word
+        ends = (last_a[last] + last_b[last] + 2).tolist()
+        groups = ["".join(texts[i:j]) for i, j in zip([0, *ends], ends)]
+        n_groups = np.diff(last, prepend=-1)
+        pairs, links, n_pairs = self._pairs_of(a, b, last_a, last_b, n_a, n_b, np.repeat(np.arange(len(words)), n_groups), len(words))
+        return np.column_stack([np.diff(last_a[last], prepend=-1), np.diff(last_b[last], prepend=-1), n_groups, n_pairs]), groups, pairs, links
+
+    def _pairs_of(self, a, b, last_a, last_b, n_a, n_b, word, n_words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         size, n = len(self.bytes_b), n_a * n_b
-        found, times = [], []
+        owners, found, times = [], [], []
         # A long run of one character can leave thousands of tokens in a group; its repeats are counted, not written out.
         for g in np.flatnonzero(n > 4096).tolist():
             (ids_a, times_a), (ids_b, times_b) = (np.unique(x[last[g] + 1 - k[g]:last[g] + 1], return_counts=True)
                                                   for x, last, k in ((a, last_a, n_a), (b, last_b, n_b)))
             found.append((ids_a[:, None] * size + ids_b).ravel())
             times.append((times_a[:, None] * times_b).ravel())
+            owners.append(np.full(len(found[-1]), word[g]))
         small = n <= 4096
         n, n_b = n[small], n_b[small]
         k, width = _runs(n), np.repeat(n_b, n)
         found.append(a[np.repeat((last_a + 1 - n_a)[small], n) + k // width] * size + b[np.repeat(last_b[small] + 1 - n_b, n) + k % width])
         times.append(np.ones(len(k), "i8"))
-        pairs, at = np.unique(np.concatenate(found), return_inverse=True)
-        return pairs, np.bincount(at, np.concatenate(times), len(pairs)).astype("i8")
+        owners.append(np.repeat(word[small], n))
+        return _summed(*map(np.concatenate, (owners, found, times)), n_words)
 
 
 @lru_cache(maxsize=1)
