@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,17 @@ def test_a_word_counts_once_in_each_passage():
         assert max((s for _, _, s in got), default=0) == pytest.approx(max(split(0, len(words)), default=0))
 
 
+def test_passages_of_long_texts_take_near_linear_time():
+    def seconds(n: int) -> float:
+        words = [f"made-up{i % (n - 1)}" for i in range(n)]  # the last word repeats the first
+        start = time.process_time()
+        assert len(toxicity.passages_of(words, np.full(n, 2.0))) >= 1
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 8 * seconds(10_000) + 0.5
+
+
 def test_later_passages_of_the_same_words_are_found():
     # Made-up insults.
     model = toxicity.ToxicityModel({"grumblex$": 3.0, "snarlix$": 3.0, "vexopod$": 3.0}, rate=2.0)

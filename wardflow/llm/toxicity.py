@@ -107,26 +107,55 @@ def passages_of(words: list[str], scores: np.ndarray) -> list[tuple[int, int, fl
     return out
 
 
+class _BestStart:
+    """A growing row of numbers, and from which place on they add up to the most.
+
+    A tree of partial sums, so a change takes time with the logarithm of the row's length.  The number at the start may count
+    differently from the same one further on.
+    """
+
+    def __init__(self):
+        self._levels: list[list[tuple[float, float, int]]] = [[]]  # each node: its sum, its best sum up to its end, and where that starts
+
+    def put(self, place: int, number: float, at_start: float) -> tuple[float, int]:
+        """Set or append a number; return the best sum up to the row's end and its start, the last one of several."""
+        node = (number, at_start, place)
+        for depth, level in enumerate(self._levels):
+            if place < len(level):
+                level[place] = node
+            else:
+                level.append(node)
+            if len(level) == 1:
+                break
+            if depth + 1 == len(self._levels):
+                self._levels.append([])
+            place >>= 1
+            node = level[2 * place]
+            if 2 * place + 1 < len(level):
+                total, best, start = level[2 * place + 1]
+                node = (node[0] + total, best, start) if best >= node[1] + total else (node[0] + total, node[1] + total, node[2])
+        return node[1], node[2]
+
+
 def _counting_once(at: list[int], words: list[str], scores: list[float]) -> list[tuple[int, int, float]]:
     """``passages_of`` for the toxic words of one segment, which stand at ``at``."""
     best, first = np.zeros(len(at)), [-1] * len(at)  # for each last word: the best score, and the first word of that segment
 
     def scan(low: int, high: int) -> None:
         """Fill in the best segments that start at ``low`` or later."""
-        latest: dict[str, int] = {}  # a best segment starts with a word that doesn't come again in it
+        latest: dict[str, int] = {}  # only a word's latest place counts
+        ends = _BestStart()
         for k in range(low, high):
             if first[k] >= low:  # this one and all later ones stay as they are
                 return
-            latest.pop(words[k], None)
+            step = OTHER_WORD * (at[k] - at[k - 1]) if k > low else 0.0
+            if words[k] in latest:
+                before = latest[words[k]]
+                ends.put(before - low, OTHER_WORD * (at[before] - at[before - 1]) if before > low else 0.0, 0.0)
             latest[words[k]] = k
-            gained, best[k] = 0.0, 0.0
-            for i in reversed(latest.values()):
-                gained += scores[i] - OTHER_WORD
-                score = gained + OTHER_WORD * (at[k] + 1 - at[i])
-                if score > best[k]:
-                    best[k], first[k] = score, i
-            while (oldest := next(iter(latest.values()))) < first[k]:  # never the best start again
-                del latest[words[oldest]]
+            gain = scores[k] - OTHER_WORD
+            score, start = ends.put(k - low, gain + step, gain)
+            best[k], first[k] = round(score + OTHER_WORD, 9), low + start  # equal scores stay equal, and the first one counts
 
     scan(0, len(at))
     out, left = [], [(0, len(at))]
@@ -182,21 +211,22 @@ def _shape(text: str) -> int:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """Labelled texts to learn from: a bounded sample of each class, near copies once."""
-    known = (docs.where(learn_from).select("doc_id", "text").where("text IS NOT NULL")
-             .join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id"))
-    counts = {r["toxic"]: r["count"] for r in
-              docs.where(learn_from).select("doc_id").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
-              .groupBy("toxic").count().collect()}
+    """Labelled texts to learn from: a bounded sample of each class, near copies once.
+
+    Ids are drawn first; only they are sent to the texts, which stay where they are.
+    """
+    known = docs.where(learn_from).where("text IS NOT NULL").select("doc_id", "text")
+    labelled = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(known.select("doc_id"), "doc_id", "left_semi")
+    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, TRAINING_DOCUMENTS / max(1, counts.get(1, 0)))).otherwise(
         min(1.0, TRAINING_DOCUMENTS / max(1, counts.get(0, 0))))
-    drawn = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000
+    drawn = labelled.where(F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     @F.pandas_udf("long")
     def shape(texts: pd.Series) -> pd.Series:
         return texts.map(_shape).astype("int64")
 
-    return (known.where(drawn).withColumn("shape", shape("text")).groupBy("shape", "toxic")
+    return (known.join(F.broadcast(drawn), "doc_id").withColumn("shape", shape("text")).groupBy("shape", "toxic")
             .agg(F.min_by(F.struct("doc_id", "text"), "doc_id").alias("row")).select("row.doc_id", "row.text", "toxic")
             .withColumn("calibrates", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4)) == 0))
 
