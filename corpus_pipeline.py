@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from wardflow.llm import byte_bpe, decontamination, jobs, personal_data, simhash, toxicity
 from wardflow.sources.tables import read_table, run_dir, stored
 
+#: What the encoder remembers stays in the workers; a later run's other stages need that memory.
+ENCODER_BYTES = 32 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
@@ -41,7 +44,7 @@ def blank_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, with the text that they decode to."""
-    coded = byte_bpe.encode_documents(docs, byte_bpe.ranks_path())
+    coded = byte_bpe.encode_documents(docs, byte_bpe.ranks_path(), limit=ENCODER_BYTES)
     return coded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded_text")
 
 

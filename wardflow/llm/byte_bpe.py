@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from wardflow.llm.batches import bound_batches
-from wardflow.llm.pieces import SPLIT_PATTERN, TextEncoder
+from wardflow.llm.pieces import REMEMBERED_BYTES, SPLIT_PATTERN, TextEncoder
 
 #: Texts that a task encodes and decodes together.
 ROWS_AT_ONCE = 1000
@@ -151,11 +151,14 @@ class StreamDecoder:
 
 
 class Codec:
-    """Encodes whole texts with a transducer and decodes them in steps of ``step`` tokens."""
+    """Encodes whole texts with a transducer and decodes them in steps of ``step`` tokens.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer = MergeTransducer(ranks)
-        self._encode = TextEncoder(self._encode_pieces, pattern)
+    ``limit`` bounds the bytes of chunks and of pieces, each, whose ids are remembered, and in proportion the transducer's transitions.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = REMEMBERED_BYTES):
+        self.transducer = MergeTransducer(ranks, max(1000, 400_000 * limit // REMEMBERED_BYTES))
+        self._encode = TextEncoder(self._encode_pieces, pattern, limit)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         return [np.array(self.transducer.encode(p.encode()), "<u4").tobytes() for p in pieces]
@@ -171,9 +174,9 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
+def codec(path: str, limit: int = REMEMBERED_BYTES) -> Codec:
     """One codec for each vocabulary and Python worker."""
-    return Codec(read_ranks(path))
+    return Codec(read_ranks(path), limit=limit)
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -181,18 +184,19 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, text: str = "text", limit: int = REMEMBERED_BYTES) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded_text``, the text that these ids give back.
 
     Rows are independent: nothing is shuffled, and a task works on ``ROWS_AT_ONCE`` texts
     at a time.  NULL and empty texts have no ids and decode to an empty text.
-    Columns of these names in ``docs`` are replaced.
+    Columns of these names in ``docs`` are replaced.  Workers keep what they remember for later tasks, also of other jobs: a
+    smaller ``limit`` leaves these more memory and takes more time.
     """
     bound_batches(docs.sparkSession)
     docs = docs.drop("token_ids", "decoded_text")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(path)
+        own = codec(path, limit)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
