@@ -141,3 +141,15 @@ def test_every_tied_row_is_quarantined(spark, tmp_path):
 def test_a_file_name_without_a_real_date(spark):
     raw = rows_of(spark, [{"source_file": "landing/site_0001/encounters_20261399.csv"}])
     assert deliveries.late_file_arrivals(raw).collect() == []
+
+
+def test_a_merge_keeps_no_rows_in_executor_memory(spark, tmp_path, monkeypatch):
+    kept, frame = [], type(spark.range(1))
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(frame, name, lambda self, *level, name=name, was=getattr(frame, name): kept.append(name) or was(self, *level))
+    rows = null_token_scrub(rows_of(spark, [
+        {"encounter_id": "a", "readmitted": "NO"}, {"encounter_id": "c", "readmitted": "NO"}, {"encounter_id": "c", "readmitted": ">30"}]))
+    incremental.merge_batch(rows, str(tmp_path))
+    assert [r.encounter_id for r in incremental.read_current(spark, str(tmp_path)).collect()] == ["a"]
+    assert sorted(r.readmitted for r in incremental.read_conflicts(spark, str(tmp_path)).collect()) == [">30", "NO"]
+    assert kept == []

@@ -20,12 +20,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.cleaning import null_token_scrub
-from wardflow.operators.deliveries import latest_versions
+from wardflow.operators.deliveries import encounter_upsert
 from wardflow.operators.history import delivery_events, merge_events
 from wardflow.schema import BRONZE_COLUMNS, BRONZE_DDL, SOURCE_COLUMNS
 
@@ -58,6 +57,12 @@ def _new_commit_name(commits: list[str]) -> str:
     return f"c{last + 1:020d}_{uuid.uuid4().hex[:8]}"
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written and read back: Spark then knows its size, and broadcasts it to wide rows if it is small."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The committed bronze rows (empty with the bronze schema when none)."""
     commits = list_commits(spark, bronze_dir)
@@ -84,35 +89,15 @@ def incremental_bronze_load(landed: DataFrame, bronze_dir: str) -> int:
     return new
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The merge of ``state`` and ``batch``: ``(aggregate, current, conflicts)``.
-
-    The per-id aggregate is returned persisted, for the caller to unpersist
-    once both outputs are written.
+def _tied_rows(rows: DataFrame, current: DataFrame, folder: str) -> DataFrame:
+    """The distinct latest rows of the ids in ``rows`` that have no row in ``current``, since their latest rows disagree.
 
-    One partially aggregated grouping by encounter id finds each id's latest
-    landing time and whether its latest rows agree (see
-    :func:`wardflow.operators.deliveries.latest_versions`); agreeing ids
-    become one current row straight from that aggregate.  Only ids whose
-    latest rows disagree go back to their rows, which are all kept so that a
-    later delivery can still settle them.
+    Only ids and landing times are grouped and compared; what is left is written to ``folder`` before it meets the rows.
     """
-    rows = batch.where(F.col("encounter_id").isNotNull()).select(*BRONZE_COLUMNS) \
-        .unionByName(state.select(*BRONZE_COLUMNS))
-    # Both outputs read the aggregate; keep it (memory, then disk) while the
-    # merge writes them.  A lost block is recomputed from its lineage.
-    agg = latest_versions(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    current = agg.where("agree").select(*[F.col(f"hi.v.{c}").alias(c) for c in SOURCE_COLUMNS],
-                                        F.col("hi.f").alias("source_file"),
-                                        F.col("hi.t").alias("landed_at"))
-    bad = agg.where(~F.col("agree")).select(F.col("encounter_id").alias("__id"),
-                                            F.col("hi.t").alias("__t"))
-    # ``bad`` is known only after the aggregate runs; adaptive execution
-    # broadcasts it when its measured size is small and shuffles otherwise.
-    tied = rows.join(bad, (rows["encounter_id"] == bad["__id"]) & (rows["landed_at"] == bad["__t"]),
-                     "left_semi")
+    latest = rows.groupBy("encounter_id").agg(F.max("landed_at").alias("landed_at"))
+    bad = latest.join(current.select("encounter_id"), "encounter_id", "left_anti")
     # Every tied row stays, also those that differ only in their file; a replayed row counts once.
-    return agg, current, tied.select(*BRONZE_COLUMNS).distinct()
+    return rows.join(_written(bad, folder), ["encounter_id", "landed_at"], "left_semi").select(*BRONZE_COLUMNS).distinct()
 
 
 def _touch(spark: SparkSession, path: str) -> None:
@@ -156,15 +141,15 @@ def merge_batch(batch: DataFrame, state_dir: str, batch_key: str | None = None)
         for c in commits:
             if os.path.basename(c).endswith(f"_b{batch_key}"):
                 return c
-    state = read_state(spark, state_dir)
+    rows = (batch.where(F.col("encounter_id").isNotNull()).select(*BRONZE_COLUMNS)
+            .unionByName(read_state(spark, state_dir).select(*BRONZE_COLUMNS)))
     name = _new_commit_name(commits) + (f"_b{batch_key}" if batch_key is not None else "")
     target = os.path.join(state_dir, name)
-    agg, current, conflicts = merge_state(state, batch)
-    try:
-        current.write.mode("errorifexists").parquet(os.path.join(target, "current"))
-        conflicts.write.mode("errorifexists").parquet(os.path.join(target, "conflicts"))
-    finally:
-        agg.unpersist()
+    current = os.path.join(target, "current")
+    # The quarantine is found from the written table: executors keep nothing in memory between the two.
+    encounter_upsert(rows).write.mode("errorifexists").parquet(current)
+    tied = _tied_rows(rows, spark.read.schema(BRONZE_DDL).parquet(current), os.path.join(target, "_tied_ids"))
+    tied.write.mode("errorifexists").parquet(os.path.join(target, "conflicts"))
     _touch(spark, os.path.join(target, MARKER))
     return target
 
