@@ -84,6 +84,23 @@ def test_incremental_load_restart(spark, sf001, tmp_path):
     assert bag(got.collect()) == bag(null_token_scrub(landed).collect())
 
 
+def test_a_load_does_not_shuffle_landed_rows_to_find_new_ones(spark, tmp_path):
+    b = str(tmp_path / "bronze")
+    landed = rows_of(spark, [{}]).drop("encounter_id").crossJoin(
+        spark.range(50000).select(F.sha2(F.col("id").cast("string"), 256).alias("encounter_id"))).select(*BRONZE_COLUMNS)
+    later = landed.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
+    assert incremental.incremental_bronze_load(landed, b) == 1
+    was = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # less than the loaded rows, more than their one delivery
+    try:
+        fresh = incremental.unloaded_rows(landed.unionByName(later), b)
+        assert fresh.count() == 50000
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_redelivered_counts(spark):
     t1 = T0 + dt.timedelta(days=3)
     raw = rows_of(spark, [

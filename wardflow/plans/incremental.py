@@ -71,16 +71,22 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return spark.read.schema(BRONZE_DDL).parquet(*commits)
 
 
-def incremental_bronze_load(landed: DataFrame, bronze_dir: str) -> int:
-    """Append every delivery of ``landed`` not yet in bronze; returns the deliveries loaded.
+def unloaded_rows(landed: DataFrame, bronze_dir: str) -> DataFrame:
+    """The rows of ``landed`` whose delivery is not yet in bronze.
 
     The deliveries already loaded are read from the committed rows (two
     pruned columns), and new rows are found with a left-anti join on the
-    delivery key, so lateness and arrival order do not matter.
+    delivery key, so lateness and arrival order do not matter.  Their list is
+    written first, so that the landed rows needn't be shuffled to meet it.
     """
+    done = read_bronze(landed.sparkSession, bronze_dir).select(*DELIVERY).distinct()
+    return landed.join(_written(done, os.path.join(bronze_dir, f"_loaded_{uuid.uuid4().hex}")), DELIVERY, "left_anti")
+
+
+def incremental_bronze_load(landed: DataFrame, bronze_dir: str) -> int:
+    """Append every delivery of ``landed`` not yet in bronze; returns the deliveries loaded."""
     spark = landed.sparkSession
-    done = read_bronze(spark, bronze_dir).select(*DELIVERY).distinct()
-    fresh = landed.join(done, DELIVERY, "left_anti")
+    fresh = unloaded_rows(landed, bronze_dir)
     new = fresh.select(*DELIVERY).distinct().count()
     if new == 0:
         return 0
