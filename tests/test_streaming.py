@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from helpers import bag, rows_of
 from wardflow.operators import deliveries, summaries
 from wardflow.operators.cleaning import null_token_scrub
@@ -39,7 +40,7 @@ def _run(spark, tmp_path, start):
     df = _landed(spark)
     for parts in ((0, 1), (2, 3)):
         _stage(df, landing, parts)
-        start(jobs.landed_stream(spark, os.path.join(landing, "*")), out, ckpt).awaitTermination()
+        start(jobs.landed_stream(spark, os.path.join(landing, "*"), files_per_batch=1), out, ckpt).awaitTermination()
     return df, out
 
 
@@ -67,3 +68,11 @@ def test_upsert_stream(spark, tmp_path):
     df, out = _run(spark, tmp_path, jobs.upsert_current)
     got = incremental.read_current(spark, out)
     assert bag(got.collect()) == bag(deliveries.encounter_upsert(null_token_scrub(df)).collect())
+
+
+@pytest.mark.parametrize("start", [jobs.upsert_current, jobs.daily_arrivals, jobs.readmission_by_age])
+def test_small_files_share_a_batch(spark, tmp_path, start):
+    landing, ckpt, out = (str(tmp_path / n) for n in ("landing", "ckpt", "out"))
+    _landed(spark).repartition(7).write.parquet(os.path.join(landing, "p0"))
+    start(jobs.landed_stream(spark, os.path.join(landing, "*")), out, ckpt).awaitTermination()
+    assert len(incremental.list_commits(spark, out)) == 1

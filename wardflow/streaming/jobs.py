@@ -15,10 +15,14 @@ from wardflow.plans import incremental
 from wardflow.schema import BRONZE_COLUMNS, BRONZE_DDL
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files dropped into ``landing_dir``, oldest first, as a stream."""
-    return (spark.readStream.schema(BRONZE_DDL).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, size_per_batch: int = 2**30) -> DataFrame:
+    """Parquet files dropped into ``landing_dir``, oldest first, as a stream.
+
+    A batch takes files up to ``size_per_batch`` bytes, or ``files_per_batch`` of them if that is given.  Each batch rewrites
+    the merge state and every summary, so batches of single files would make the work grow with the square of the files.
+    """
+    limit = ("maxBytesPerTrigger", size_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(BRONZE_DDL).option(*limit).parquet(landing_dir)
 
 
 def _trigger(writer, once: bool):
