@@ -178,3 +178,12 @@ def test_diagnosis_pairs(spark, tables):
     total = sum(map(bool, held))
     want = [(a, b, n, single[a], single[b], n * total / (single[a] * single[b])) for (a, b), n in pairs.items()]
     assert bag(reporting.diagnosis_pairs(spark, tables).collect()) == bag(want)
+
+
+@pytest.mark.parametrize("job", [reporting.diagnosis_pairs])
+def test_jobs_on_current_encounters_keep_no_rows_in_memory(spark, sf001, monkeypatch, job):
+    kept, frame = [], type(spark.range(1))
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(frame, name, lambda self, *level, name=name, was=getattr(frame, name): kept.append(name) or was(self, *level))
+    assert job(spark, sf001).count() > 0
+    assert kept == []
