@@ -180,7 +180,7 @@ def test_diagnosis_pairs(spark, tables):
     assert bag(reporting.diagnosis_pairs(spark, tables).collect()) == bag(want)
 
 
-@pytest.mark.parametrize("job", [reporting.diagnosis_pairs, reporting.site_readmission_ratio])
+@pytest.mark.parametrize("job", [reporting.diagnosis_pairs, reporting.site_readmission_ratio, reporting.star_schema_build])
 def test_jobs_on_current_encounters_keep_no_rows_in_memory(spark, sf001, monkeypatch, job):
     kept, frame = [], type(spark.range(1))
     for name in ("persist", "cache"):
