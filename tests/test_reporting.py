@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardflow.jobs import reporting
 from wardflow.jobs.cleaning import bronze
-from wardflow.jobs.deliveries import encounter_upsert
+from wardflow.jobs.deliveries import encounter_upsert, upsert_conflicts
 from wardflow.operators import cohorts, history, rules
 from wardflow.plans import incremental, release
 from wardflow.schema import SOURCE_COLUMNS
@@ -180,7 +180,7 @@ def test_diagnosis_pairs(spark, tables):
     assert bag(reporting.diagnosis_pairs(spark, tables).collect()) == bag(want)
 
 
-@pytest.mark.parametrize("job", [reporting.diagnosis_pairs, reporting.site_readmission_ratio, reporting.star_schema_build])
+@pytest.mark.parametrize("job", [reporting.diagnosis_pairs, reporting.site_readmission_ratio, reporting.star_schema_build, upsert_conflicts])
 def test_jobs_on_current_encounters_keep_no_rows_in_memory(spark, sf001, monkeypatch, job):
     kept, frame = [], type(spark.range(1))
     for name in ("persist", "cache"):
