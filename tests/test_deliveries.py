@@ -170,3 +170,11 @@ def test_a_merge_keeps_no_rows_in_executor_memory(spark, tmp_path, monkeypatch):
     assert [r.encounter_id for r in incremental.read_current(spark, str(tmp_path)).collect()] == ["a"]
     assert sorted(r.readmitted for r in incremental.read_conflicts(spark, str(tmp_path)).collect()) == [">30", "NO"]
     assert kept == []
+
+
+def test_only_ids_repeated_at_one_landing_time_have_two_versions_compared(spark):
+    rows = null_token_scrub(rows_of(spark, [
+        {"encounter_id": "once"}, {"encounter_id": "later"}, {"encounter_id": "later", "landed_at": T0 + dt.timedelta(days=1)},
+        {"encounter_id": "same"}, {"encounter_id": "same"}, {"encounter_id": "tied", "race": "Asian"}, {"encounter_id": "tied", "race": "Other"}]))
+    found = {r.encounter_id: (r.lo is not None, r.agree) for r in deliveries.latest_versions(rows).collect()}
+    assert found == {"once": (False, True), "later": (False, True), "same": (True, True), "tied": (True, False)}

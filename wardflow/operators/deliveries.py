@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.enrich import join_stored
 from wardflow.operators.quality import utc_date
 from wardflow.schema import BRONZE_COLUMNS, SOURCE_COLUMNS
 
@@ -52,6 +53,12 @@ def redelivered_encounters(bronze: DataFrame) -> DataFrame:
                       "last_landed_at")
 
 
+def repeated_at_once(rows: DataFrame) -> DataFrame:
+    """Ids that have several rows of one landing time, as ``__id``: the only ones whose latest rows can disagree."""
+    return (rows.groupBy("encounter_id", "landed_at").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            .select(F.col("encounter_id").alias("__id")).distinct())
+
+
 def latest_versions(bronze: DataFrame) -> DataFrame:
     """Per encounter id, its rows at the greatest landing time, reduced to one aggregate row.
 
@@ -59,16 +66,18 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
     landing time descending then version ascending; both come from one
     partially aggregated grouping, so an id holding a third of all rows still
     costs one row per task in the shuffle.  The latest rows agree exactly when
-    ``hi`` and ``lo`` carry the same version.
+    ``hi`` and ``lo`` carry the same version.  Ids without several rows of one
+    landing time have no ``lo``, so that most rows are held and sent only once.
     """
     rows = bronze.where(F.col("encounter_id").isNotNull())
+    rows = join_stored(rows, repeated_at_once(rows), F.col("encounter_id") == F.col("__id"))
     neg_ts = -F.unix_micros("landed_at")
     agg = rows.groupBy("encounter_id").agg(
         F.max(F.struct(F.col("landed_at").alias("t"), _version().alias("v"),
                        F.col("source_file").alias("f"))).alias("hi"),
-        F.min(F.struct(neg_ts.alias("t"), _version().alias("v"))).alias("lo"))
+        F.min(F.when(F.col("__id").isNotNull(), F.struct(neg_ts.alias("t"), _version().alias("v")))).alias("lo"))
     return agg.select("encounter_id", "hi", "lo",
-                      F.col("hi.v").eqNullSafe(F.col("lo.v")).alias("agree"))
+                      (F.col("lo").isNull() | F.col("hi.v").eqNullSafe(F.col("lo.v"))).alias("agree"))
 
 
 def encounter_upsert(bronze: DataFrame) -> DataFrame:
