@@ -6,6 +6,7 @@ Every figure here is worked out row by row, with none of the library's expressio
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -187,3 +188,8 @@ def test_jobs_on_current_encounters_keep_no_rows_in_memory(spark, sf001, monkeyp
         monkeypatch.setattr(frame, name, lambda self, *level, name=name, was=getattr(frame, name): kept.append(name) or was(self, *level))
     assert job(spark, sf001).count() > 0
     assert kept == []
+
+
+def test_restated_rates_deal_versions_out_by_encounter_once(spark, sf001):
+    plan = reporting.readmission_restatement(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\((?:_?\w*)encounter_id#\d+, \d+\)", plan)) == 1

@@ -45,7 +45,9 @@ def encounter_history(events: DataFrame) -> DataFrame:
                .withColumn("_before", F.lag("version").over(timeline))
                .where(F.col("_first") | ~F.col("version").eqNullSafe(F.col("_before"))))
     spans = changes.withColumn("valid_to", F.lead("landed_at").over(timeline)).where("agree")
-    return spans.select("version.*", F.col("landed_at").alias("valid_from"), "valid_to")
+    # The id is the one that rows are dealt by, so that later steps by encounter needn't shuffle them again.
+    source = [F.col("encounter_id") if c == "encounter_id" else F.col(f"version.{c}") for c in SOURCE_COLUMNS]
+    return spans.select(*source, F.col("landed_at").alias("valid_from"), "valid_to")
 
 
 def readmission_restatement(history: DataFrame, landing_dates: DataFrame) -> DataFrame:
