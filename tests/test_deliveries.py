@@ -178,3 +178,13 @@ def test_only_ids_repeated_at_one_landing_time_have_two_versions_compared(spark)
         {"encounter_id": "same"}, {"encounter_id": "same"}, {"encounter_id": "tied", "race": "Asian"}, {"encounter_id": "tied", "race": "Other"}]))
     found = {r.encounter_id: (r.lo is not None, r.agree) for r in deliveries.latest_versions(rows).collect()}
     assert found == {"once": (False, True), "later": (False, True), "same": (True, True), "tied": (True, False)}
+
+
+def test_a_merge_does_not_sort_rows_that_landed_alone(spark):
+    rows = null_token_scrub(rows_of(spark, [
+        {"encounter_id": "a", "age": "[0-10)"}, {"encounter_id": "a", "age": "[10-20)", "landed_at": T0 + dt.timedelta(days=1)},
+        {"encounter_id": "b"}, {"encounter_id": "tied", "race": "Asian"}, {"encounter_id": "tied", "race": "Other"}, {"encounter_id": None}]))
+    alone = deliveries.landed_once(rows)
+    assert sorted((r.encounter_id, r.age) for r in alone.collect()) == [("a", "[10-20)"), ("b", None)]
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

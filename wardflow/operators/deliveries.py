@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.enrich import join_stored
 from wardflow.operators.quality import utc_date
 from wardflow.schema import BRONZE_COLUMNS, SOURCE_COLUMNS
+from wardflow.sources.tables import stored
 
 FILE_DATE_PATTERN = r"([0-9]{8})\.csv\z"
 
@@ -80,22 +81,54 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
                       (F.col("lo").isNull() | F.col("hi.v").eqNullSafe(F.col("lo.v"))).alias("agree"))
 
 
+def latest_landings(bronze: DataFrame) -> DataFrame:
+    """Per encounter id (``__id``) its greatest landing time ``__t`` and how many rows it has then, ``__n``."""
+    at = bronze.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    return at.groupBy(F.col("encounter_id").alias("__id")).agg(
+        F.max("landed_at").alias("__t"), F.coalesce(F.max_by("n", "landed_at"), F.max("n")).alias("__n"))
+
+
+def rows_at(bronze: DataFrame, landings: DataFrame) -> DataFrame:
+    """The rows of the encounters in ``landings`` (see :func:`latest_landings`) that landed at their greatest time."""
+    latest = F.coalesce(F.col("landed_at") >= F.col("__t"), F.col("__t").isNull())
+    return bronze.join(landings, (F.col("encounter_id") == F.col("__id")) & latest, "left_semi").select(*BRONZE_COLUMNS)
+
+
+def landed_once(bronze: DataFrame) -> DataFrame:
+    """The latest row of each encounter id that has only one: nearly all of the current table.
+
+    Tasks hold ids and landing times in memory and let the wide rows pass by them, which needs no sorting.
+    """
+    return rows_at(bronze, latest_landings(bronze).where("__n = 1").hint("shuffle_hash"))
+
+
+def landed_together(bronze: DataFrame) -> DataFrame:
+    """The distinct latest rows of the encounter ids that have several: they may disagree."""
+    return rows_at(bronze, stored(latest_landings(bronze).where("__n > 1"), "landed_together")).distinct()
+
+
+def agreed_rows(together: DataFrame) -> DataFrame:
+    """One row for each id in ``together`` whose rows are one version, from the greatest of their files."""
+    agg = latest_versions(together).where("agree")
+    return agg.select(*[F.col(f"hi.v.{c}").alias(c) for c in SOURCE_COLUMNS],
+                      F.col("hi.f").alias("source_file"), F.col("hi.t").alias("landed_at"))
+
+
+def disagreeing_rows(together: DataFrame) -> DataFrame:
+    """All rows of the ids in ``together`` whose rows are several versions."""
+    versions = together.select(*SOURCE_COLUMNS).distinct().groupBy("encounter_id").agg(F.count(F.lit(1)).alias("n"))
+    return join_stored(together, versions.where("n > 1").select("encounter_id"), "encounter_id", "left_semi").select(*BRONZE_COLUMNS)
+
+
 def encounter_upsert(bronze: DataFrame) -> DataFrame:
     """Current table: one row per encounter id from its latest delivery.
 
     Ids whose latest rows disagree are left out (see :func:`upsert_conflicts`);
     when the latest rows differ only in source_file the greatest one is kept.
     """
-    agg = latest_versions(bronze).where("agree")
-    return agg.select(*[F.col(f"hi.v.{c}").alias(c) for c in SOURCE_COLUMNS],
-                      F.col("hi.f").alias("source_file"), F.col("hi.t").alias("landed_at"))
+    return landed_once(bronze).unionByName(agreed_rows(landed_together(bronze)))
 
 
 def upsert_conflicts(bronze: DataFrame) -> DataFrame:
     """Quarantine: the distinct latest rows of ids whose latest rows disagree."""
-    bad = latest_versions(bronze).where(~F.col("agree")).select(
-        F.col("encounter_id").alias("__id"), F.col("hi.t").alias("__t"))
-    rows = bronze.where(F.col("encounter_id").isNotNull())
-    joined = rows.join(bad, (rows["encounter_id"] == bad["__id"]) & (rows["landed_at"] == bad["__t"]),
-                       "left_semi")
-    return joined.select(*BRONZE_COLUMNS).distinct()
+    return disagreeing_rows(landed_together(bronze))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.cleaning import null_token_scrub
-from wardflow.operators.deliveries import encounter_upsert
+from wardflow.operators.deliveries import agreed_rows, disagreeing_rows, landed_once, landed_together
 from wardflow.operators.history import delivery_events, merge_events
 from wardflow.schema import BRONZE_COLUMNS, BRONZE_DDL
 
@@ -95,17 +95,6 @@ def incremental_bronze_load(landed: DataFrame, bronze_dir: str) -> int:
     return new
 
 
-def _tied_rows(rows: DataFrame, current: DataFrame, folder: str) -> DataFrame:
-    """The distinct latest rows of the ids in ``rows`` that have no row in ``current``, since their latest rows disagree.
-
-    Only ids and landing times are grouped and compared; what is left is written to ``folder`` before it meets the rows.
-    """
-    latest = rows.groupBy("encounter_id").agg(F.max("landed_at").alias("landed_at"))
-    bad = latest.join(current.select("encounter_id"), "encounter_id", "left_anti")
-    # Every tied row stays, also those that differ only in their file; a replayed row counts once.
-    return rows.join(_written(bad, folder), ["encounter_id", "landed_at"], "left_semi").select(*BRONZE_COLUMNS).distinct()
-
-
 def _touch(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     fs.create(p, True).close()
@@ -151,11 +140,10 @@ def merge_batch(batch: DataFrame, state_dir: str, batch_key: str | None = None)
             .unionByName(read_state(spark, state_dir).select(*BRONZE_COLUMNS)))
     name = _new_commit_name(commits) + (f"_b{batch_key}" if batch_key is not None else "")
     target = os.path.join(state_dir, name)
-    current = os.path.join(target, "current")
-    # The quarantine is found from the written table: executors keep nothing in memory between the two.
-    encounter_upsert(rows).write.mode("errorifexists").parquet(current)
-    tied = _tied_rows(rows, spark.read.schema(BRONZE_DDL).parquet(current), os.path.join(target, "_tied_ids"))
-    tied.write.mode("errorifexists").parquet(os.path.join(target, "conflicts"))
+    # Only encounters with several latest rows need comparing; these rows are written once, for both parts.
+    together = _written(landed_together(rows), os.path.join(target, "_together"))
+    landed_once(rows).unionByName(agreed_rows(together)).write.mode("errorifexists").parquet(os.path.join(target, "current"))
+    disagreeing_rows(together).write.mode("errorifexists").parquet(os.path.join(target, "conflicts"))
     _touch(spark, os.path.join(target, MARKER))
     return target
 
