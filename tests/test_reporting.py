@@ -193,3 +193,13 @@ def test_jobs_on_current_encounters_keep_no_rows_in_memory(spark, sf001, monkeyp
 def test_restated_rates_deal_versions_out_by_encounter_once(spark, sf001):
     plan = reporting.readmission_restatement(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\((?:_?\w*)encounter_id#\d+, \d+\)", plan)) == 1
+
+
+def test_history_groups_only_rows_that_landed_together(spark):
+    rows = rows_of(spark, [{"encounter_id": "once"}, {"encounter_id": "same"}, {"encounter_id": "same"},
+                           {"encounter_id": "tied", "race": "Asian"}, {"encounter_id": "tied", "race": "Other"}])
+    events = history.delivery_events(rows)
+    assert {r.encounter_id: (r.version is not None, r.agree) for r in events.collect()} == {
+        "once": (True, True), "same": (True, True), "tied": (False, False)}
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Aggregate") and "LeftAnti" in plan

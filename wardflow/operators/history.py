@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.parse import readmitted_30d, readmitted_any
 from wardflow.operators.quality import utc_date
 from wardflow.schema import SOURCE_COLUMNS
+from wardflow.sources.tables import stored
 
 
 def _merged(rows: DataFrame) -> DataFrame:
@@ -24,9 +25,16 @@ def _merged(rows: DataFrame) -> DataFrame:
 
 
 def delivery_events(bronze: DataFrame) -> DataFrame:
-    """One event for each encounter id and landing time: the ``version`` that landed, NULL if rows disagree (``agree`` is false)."""
+    """One event for each encounter id and landing time: the ``version`` that landed, NULL if rows disagree (``agree`` is false).
+
+    Most ids have one row of a landing time, which is an event as it stands: only the others are grouped.
+    """
     version = F.struct(*[F.col(c) for c in SOURCE_COLUMNS]).alias("version")
-    return _merged(bronze.where("encounter_id IS NOT NULL").select("encounter_id", "landed_at", version, F.lit(True).alias("agree")))
+    rows = bronze.where("encounter_id IS NOT NULL").select("encounter_id", "landed_at", version, F.lit(True).alias("agree"))
+    again = stored(rows.groupBy("encounter_id", "landed_at").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                   .select(F.col("encounter_id").alias("_id"), F.col("landed_at").alias("_at")), "landed_again")
+    same = (F.col("encounter_id") == F.col("_id")) & F.col("landed_at").eqNullSafe(F.col("_at"))
+    return rows.join(again, same, "left_anti").unionByName(_merged(rows.join(again, same, "left_semi")))
 
 
 def merge_events(events: DataFrame) -> DataFrame:
