@@ -40,3 +40,13 @@ def test_model_quality(spark, sf01):
     joined = M.score(M.train(M.split(feats)[0]), test_rows).where(F.col("label").isNotNull())
     mean_risk = joined.agg(F.avg("risk")).first()[0]
     assert abs(mean_risk - lab) <= 0.03
+
+
+def test_features_compile(spark, sf01):
+    """An expression that is too large to compile fails instead of being interpreted."""
+    from wardflow.operators import model as M
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        M.features(bronze(spark, sf01)).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
