@@ -50,3 +50,10 @@ def test_features_compile(spark, sf01):
         M.features(bronze(spark, sf01)).write.format("noop").mode("overwrite").save()
     finally:
         spark.conf.unset("spark.sql.codegen.fallback")
+
+
+def test_training_rows_are_dealt_by_number(spark, monkeypatch):
+    from wardflow.operators import model as M
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 100)
+    sizes = M.dealt_by_number(spark.range(0, 1000, 1, 1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 11 and max(r["count"] for r in sizes) <= 100
